@@ -28,15 +28,16 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def integer_value(field: Column) -> Column:
-    """The field as a bigint when it is an integer within 64-bit range, else NULL."""
-    digits = F.regexp_extract(field, INTEGER_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    """The field as a bigint when it is an integer within 64-bit range, else NULL.
+
+    A field that breaks the grammar extracts as '', which casts to NULL.
+    """
+    return F.regexp_extract(field, INTEGER_PATTERN, 1).try_cast("bigint")
 
 
 def decimal_value(field: Column) -> Column:
     """The field as a double when it is a decimal number, else NULL."""
-    digits = F.regexp_extract(field, DECIMAL_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("double"))
+    return F.regexp_extract(field, DECIMAL_PATTERN, 1).try_cast("double")
 
 
 def is_calendar_date(field: Column) -> Column:

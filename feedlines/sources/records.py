@@ -9,6 +9,10 @@ breaks, in this order:
 - ``bad_date``: the quote date or the rating's last field is not a yyyy-mm-dd calendar date.
 
 Fields are compared and kept exactly as written: no trimming, case folding or re-encoding.
+
+Fields are cut out with ``substring_index`` (a byte search) rather than by splitting the line
+into an array: the optimizer copies field expressions into the record filter, and a copied
+split would run the line through a regular expression once per copy.
 """
 
 from __future__ import annotations
@@ -17,19 +21,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlines.functions.rules import decimal_value, integer_value, is_calendar_date
-from feedlines.sources.lines import split_fields
 
 SALARY_COLUMNS = ["seq", "employee_id", "sector", "salary", "year"]
 QUOTE_COLUMNS = ["seq", "company", "price", "date"]
 RATING_COLUMNS = ["seq", "user_id", "movie_id", "rating", "genre", "date"]
 REJECT_COLUMNS = ["seq", "source", "line", "reason"]
 
+def field_count(line: Column) -> Column:
+    """Number of ','-separated fields (a blank line has one)."""
+    return F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1
+
+
+def field(line: Column, n: int) -> Column:
+    """Field ``n`` (1-based) of the line; from the end when ``n`` is negative.
+
+    The caller must know the line has at least ``abs(n)`` fields.
+    """
+    if n == 1:
+        return F.substring_index(line, ",", 1)
+    if n == -1:
+        return F.substring_index(line, ",", -1)
+    if n > 1:
+        return F.substring_index(F.substring_index(line, ",", n), ",", -1)
+    return F.substring_index(F.substring_index(line, ",", n), ",", 1)
+
+
+def _field_if(line: Column, n: int, min_fields: int) -> Column:
+    return F.when(field_count(line) >= min_fields, field(line, n))
+
+
+def _line() -> Column:
+    return F.col("line")
+
 
 def _reason(min_fields: int, number: Column, date_ok: Column | None) -> Column:
-    n = F.size("fields")
+    line = _line()
     rule = (
-        F.when(F.col("line") == "", F.lit("blank"))
-        .when(n < min_fields, F.lit("too_few_fields"))
+        F.when(line == "", F.lit("blank"))
+        .when(field_count(line) < min_fields, F.lit("too_few_fields"))
         .when(number.isNull(), F.lit("bad_number"))
     )
     if date_ok is not None:
@@ -43,27 +72,27 @@ def parse_salary_lines(lines: DataFrame) -> DataFrame:
     employee_id = field 1, sector = field 2, salary = field 3 as an integer, year = field 4
     as text (NULL when the line has three fields). Later fields are ignored.
     """
-    f = F.col("fields")
-    salary = integer_value(F.get(f, 2))
-    return split_fields(lines).select(
+    line = _line()
+    salary = integer_value(_field_if(line, 3, 3))
+    return lines.select(
         "seq", "source", "line",
         _reason(3, salary, None).alias("reason"),
-        f[0].alias("employee_id"),
-        F.get(f, 1).alias("sector"),
+        field(line, 1).alias("employee_id"),
+        _field_if(line, 2, 2).alias("sector"),
         salary.alias("salary"),
-        F.get(f, 3).alias("year"),
+        _field_if(line, 4, 4).alias("year"),
     )
 
 
 def parse_quote_lines(lines: DataFrame) -> DataFrame:
     """Quote lines with ``reason`` and company, price (double) and date (yyyy-mm-dd text)."""
-    f = F.col("fields")
-    price = decimal_value(F.get(f, 1))
-    date = F.get(f, 2)
-    return split_fields(lines).select(
+    line = _line()
+    price = decimal_value(_field_if(line, 2, 2))
+    date = _field_if(line, 3, 3)
+    return lines.select(
         "seq", "source", "line",
         _reason(3, price, is_calendar_date(date)).alias("reason"),
-        f[0].alias("company"),
+        field(line, 1).alias("company"),
         price.alias("price"),
         date.alias("date"),
     )
@@ -76,16 +105,16 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     checked), genre = the second-to-last field and date = the last field, so an extra title
     field in the middle is skipped.
     """
-    f = F.col("fields")
-    rating = integer_value(F.get(f, 2))
-    date = F.try_element_at(f, F.lit(-1))
-    return split_fields(lines).select(
+    line = _line()
+    rating = integer_value(_field_if(line, 3, 3))
+    date = field(line, -1)
+    return lines.select(
         "seq", "source", "line",
         _reason(5, rating, is_calendar_date(date)).alias("reason"),
-        f[0].alias("user_id"),
-        F.get(f, 1).alias("movie_id"),
+        field(line, 1).alias("user_id"),
+        _field_if(line, 2, 2).alias("movie_id"),
         rating.alias("rating"),
-        F.try_element_at(f, F.lit(-2)).alias("genre"),
+        _field_if(line, -2, 2).alias("genre"),
         date.alias("date"),
     )
 
