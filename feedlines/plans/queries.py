@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlines.operators import files, payroll, quality, ratings, stocks, text
 from feedlines.sources import lines as line_tables
+from feedlines.session import scratch_path
 from feedlines.sources import records as rec
+from feedlines.sources.sinks import write_key_value
 
 
 def _lines(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -185,6 +187,18 @@ def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.user_rating_stats(ratings_of(spark, tables_dir))
 
 
+def user_rating_stats_key_value(spark: SparkSession, tables_dir: str,
+                                output: str | None = None) -> DataFrame:
+    """Write per-user [count, mean] as JSON key/value text lines; return the written lines.
+
+    ``output`` defaults to a new folder under the session's shared folder.
+    """
+    target = output or scratch_path(spark, "user_rating_stats_key_value")
+    stats = ratings.user_rating_stats(ratings_of(spark, tables_dir))
+    write_key_value(stats, target, "user_id", ["n_ratings", "avg_rating"])
+    return spark.read.option("lineSep", "\n").text(target).withColumnRenamed("value", "line")
+
+
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.movie_rating_stats(ratings_of(spark, tables_dir))
 

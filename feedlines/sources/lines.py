@@ -35,7 +35,8 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str],
                     recursive: bool = True) -> DataFrame:
     """Scan text files into a line table.
 
-    Every line is kept: blank lines, repeats, leading and trailing blanks. Files are taken in
+    Every line is kept: blank lines, repeats, leading and trailing blanks; lines end at
+    '\\n' only, so a carriage return stays inside its line. Files are taken in
     path order (file names are expected to sort in order of arrival) and lines in file order;
     ``seq`` numbers them 1, 2, ... across all files.
 
@@ -44,7 +45,7 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str],
     turns counts into offsets, and the second scan adds each line's position inside its split.
     Nothing is sorted globally and no line passes through one task.
     """
-    reader = spark.read.option("wholetext", False)
+    reader = spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
     path_list = [paths] if isinstance(paths, str) else list(paths)
