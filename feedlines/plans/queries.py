@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlines.operators import files, payroll, quality, ratings, stocks, text
+from feedlines.operators import files, model, payroll, quality, ratings, stocks, text
 from feedlines.sources import lines as line_tables
 from feedlines.session import scratch_path
 from feedlines.sources import records as rec
@@ -267,6 +267,14 @@ def monthly_genre_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.monthly_genre_trend(ratings_of(spark, tables_dir))
 
 
+def rating_prediction_model(spark: SparkSession, tables_dir: str,
+                            model_dir: str | None = None) -> DataFrame:
+    """Fit the bias model on records whose seq is not a multiple of 10, save it, and
+    predict the held-out records."""
+    target = model_dir or scratch_path(spark, "rating_prediction_model")
+    return model.train_and_predict(ratings_of(spark, tables_dir), target)
+
+
 # Text ---------------------------------------------------------------------------------------
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
