@@ -13,7 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlines.session import join_path
+from feedlines.session import join_path, scratch_path
+
+# Offsets are broadcast when there are at most this many file splits (about 200 bytes each).
+MAX_BROADCAST_SPLITS = 500_000
 
 LINE_COLUMNS = ["seq", "source", "line"]
 
@@ -43,7 +46,9 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str],
     Spark's text source has no row index, so ``seq`` is built in two scans: the first counts
     the lines of every file split (one small row per split), a window over those few rows
     turns counts into offsets, and the second scan adds each line's position inside its split.
-    Nothing is sorted globally and no line passes through one task.
+    Nothing is sorted globally and no line passes through one task. The offsets are written
+    to the shared folder; when their row count is within :data:`MAX_BROADCAST_SPLITS` they
+    are broadcast, so the lines are never shuffled.
     """
     reader = spark.read.option("lineSep", "\n")
     if recursive:
@@ -63,9 +68,13 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str],
         F.min("row_id").alias("first_row_id"), F.count("*").alias("n_lines")
     )
     ordered = Window.orderBy(*split_key).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn(
+    offsets_path = scratch_path(spark, "text-offsets")
+    splits.withColumn(
         "offset", F.coalesce(F.sum("n_lines").over(ordered), F.lit(0))
-    )
+    ).write.parquet(offsets_path)
+    offsets = spark.read.parquet(offsets_path)
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     return (
         raw.join(offsets, split_key)
         .select(
