@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlines.sources.records import PARSERS
+from feedlines.sources.records import rejected_lines
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -21,9 +21,7 @@ def rejected_line_report(feeds: dict[str, DataFrame]) -> DataFrame:
     ``feeds`` maps 'salary', 'quote' and 'rating' to their line tables.
     """
     parts = [
-        PARSERS[feed](lines)
-        .filter(F.col("reason").isNotNull())
-        .select(F.lit(feed).alias("feed"), "reason", "seq")
+        rejected_lines(feed, lines).select(F.lit(feed).alias("feed"), "reason", "seq")
         for feed, lines in feeds.items()
     ]
     return _union(parts).groupBy("feed", "reason").agg(

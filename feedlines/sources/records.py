@@ -13,6 +13,10 @@ Fields are compared and kept exactly as written: no trimming, case folding or re
 Fields are cut out with ``substring_index`` (a byte search) rather than by splitting the line
 into an array: the optimizer copies field expressions into the record filter, and a copied
 split would run the line through a regular expression once per copy.
+
+The record tables are built from a single validity predicate (enough fields, a number, a
+date) followed by unguarded field cuts. The reasons are only worked out for the lines set
+aside, so the common path evaluates each rule once per line.
 """
 
 from __future__ import annotations
@@ -32,6 +36,17 @@ def field_count(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1
 
 
+def has_fields(line: Column, n: int) -> Column:
+    """True when the line has at least ``n`` fields, i.e. at least ``n - 1`` commas.
+
+    ``substring_index`` stops at the (n-1)-th comma and returns the whole line when there are
+    fewer, so comparing byte lengths answers without counting every comma.
+    """
+    if n <= 1:
+        return F.lit(True)
+    return F.octet_length(F.substring_index(line, ",", n - 1)) < F.octet_length(line)
+
+
 def field(line: Column, n: int) -> Column:
     """Field ``n`` (1-based) of the line; from the end when ``n`` is negative.
 
@@ -47,7 +62,7 @@ def field(line: Column, n: int) -> Column:
 
 
 def _field_if(line: Column, n: int, min_fields: int) -> Column:
-    return F.when(field_count(line) >= min_fields, field(line, n))
+    return F.when(has_fields(line, min_fields), field(line, n))
 
 
 def _line() -> Column:
@@ -58,7 +73,7 @@ def _reason(min_fields: int, number: Column, date_ok: Column | None) -> Column:
     line = _line()
     rule = (
         F.when(line == "", F.lit("blank"))
-        .when(field_count(line) < min_fields, F.lit("too_few_fields"))
+        .when(~has_fields(line, min_fields), F.lit("too_few_fields"))
         .when(number.isNull(), F.lit("bad_number"))
     )
     if date_ok is not None:
@@ -123,24 +138,68 @@ def _records(parsed: DataFrame, columns: list[str]) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select(*columns)
 
 
+def _salary_valid(line: Column) -> Column:
+    return has_fields(line, 3) & integer_value(field(line, 3)).isNotNull()
+
+
+def _quote_valid(line: Column) -> Column:
+    return (has_fields(line, 3) & decimal_value(field(line, 2)).isNotNull()
+            & is_calendar_date(field(line, 3)))
+
+
+def _rating_valid(line: Column) -> Column:
+    return (has_fields(line, 5) & integer_value(field(line, 3)).isNotNull()
+            & is_calendar_date(field(line, -1)))
+
+
 def rejects(parsed: DataFrame) -> DataFrame:
     """The lines that are not records, with seq, source, line and reason."""
     return parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def salary_records(lines: DataFrame) -> DataFrame:
-    """Typed salary records: seq, employee_id, sector, salary, year."""
-    return _records(parse_salary_lines(lines), SALARY_COLUMNS)
+    """Typed salary records: seq, employee_id, sector, salary, year.
+
+    The same rows as the records of :func:`parse_salary_lines`, built by one filter.
+    """
+    line = _line()
+    return lines.filter(_salary_valid(line)).select(
+        "seq",
+        field(line, 1).alias("employee_id"),
+        field(line, 2).alias("sector"),
+        integer_value(field(line, 3)).alias("salary"),
+        _field_if(line, 4, 4).alias("year"),
+    )
 
 
 def quote_records(lines: DataFrame) -> DataFrame:
-    """Typed quote records: seq, company, price, date."""
-    return _records(parse_quote_lines(lines), QUOTE_COLUMNS)
+    """Typed quote records: seq, company, price, date.
+
+    The same rows as the records of :func:`parse_quote_lines`, built by one filter.
+    """
+    line = _line()
+    return lines.filter(_quote_valid(line)).select(
+        "seq",
+        field(line, 1).alias("company"),
+        decimal_value(field(line, 2)).alias("price"),
+        field(line, 3).alias("date"),
+    )
 
 
 def rating_records(lines: DataFrame) -> DataFrame:
-    """Typed rating records: seq, user_id, movie_id, rating, genre, date."""
-    return _records(parse_rating_lines(lines), RATING_COLUMNS)
+    """Typed rating records: seq, user_id, movie_id, rating, genre, date.
+
+    The same rows as the records of :func:`parse_rating_lines`, built by one filter.
+    """
+    line = _line()
+    return lines.filter(_rating_valid(line)).select(
+        "seq",
+        field(line, 1).alias("user_id"),
+        field(line, 2).alias("movie_id"),
+        integer_value(field(line, 3)).alias("rating"),
+        field(line, -2).alias("genre"),
+        field(line, -1).alias("date"),
+    )
 
 
 PARSERS = {
@@ -149,6 +208,18 @@ PARSERS = {
     "rating": parse_rating_lines,
 }
 
+VALIDITY = {"salary": _salary_valid, "quote": _quote_valid, "rating": _rating_valid}
+
+
+def rejected_lines(feed: str, lines: DataFrame) -> DataFrame:
+    """The lines of ``feed`` that are not records, with seq, source, line and reason.
+
+    The cheap validity predicate drops the records first; the reason is then worked out only
+    for the few lines that remain.
+    """
+    parsed = PARSERS[feed](lines.filter(~VALIDITY[feed](_line())))
+    return parsed.select(*REJECT_COLUMNS)
+
 
 def write_records(parsed: DataFrame, columns: list[str], records_path: str,
                   rejects_path: str, mode: str = "overwrite") -> None:

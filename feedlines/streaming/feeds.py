@@ -114,15 +114,14 @@ def streaming_stable_stocks(spark: SparkSession, landing: str, work: str,
     """
     checkpoint, table, rejects_dir = _paths(work)
     lines = line_stream(spark, landing, files_per_batch)
-    parsed = rec.parse_quote_lines(lines)
-    trend = (parsed.filter(F.col("reason").isNull()).select("company", "seq", "price")
+    trend = (rec.quote_records(lines).select("company", "seq", "price")
              .groupBy("company")
              .applyInPandasWithState(_follow_trend, _TREND_OUTPUT, _TREND_STATE, "update",
                                      GroupStateTimeout.NoTimeout))
     run_until_caught_up(trend, checkpoint, lambda b, i: upsert_batch(b, i, table))
-    run_until_caught_up(rec.rejects(rec.parse_quote_lines(
-        line_stream(spark, landing, files_per_batch))), join_path(work, "rejects-checkpoint"),
-        output_mode="append", sink=rejects_dir)
+    rejected = rec.rejected_lines("quote", line_stream(spark, landing, files_per_batch))
+    run_until_caught_up(rejected, join_path(work, "rejects-checkpoint"),
+                        output_mode="append", sink=rejects_dir)
     verdict = read_upserts(spark, table, ["company"], _TREND_OUTPUT)
     return verdict.filter("ok").select("company",
                                        F.lit(stocks.STABLE_STATUS).alias("status"))

@@ -26,11 +26,10 @@ def ingest_rating_files(spark: SparkSession, landing: str, work: str,
     """
     records_dir = join_path(work, "records")
     rejects_dir = join_path(work, "rejects")
-    parsed = rec.parse_rating_lines(line_stream(spark, landing, files_per_batch))
-    run_until_caught_up(parsed.filter("reason IS NULL").select(*rec.RATING_COLUMNS),
+    run_until_caught_up(rec.rating_records(line_stream(spark, landing, files_per_batch)),
                         join_path(work, "records-checkpoint"), output_mode="append",
                         sink=records_dir)
-    parsed_again = rec.parse_rating_lines(line_stream(spark, landing, files_per_batch))
-    run_until_caught_up(rec.rejects(parsed_again), join_path(work, "rejects-checkpoint"),
+    rejected = rec.rejected_lines("rating", line_stream(spark, landing, files_per_batch))
+    run_until_caught_up(rejected, join_path(work, "rejects-checkpoint"),
                         output_mode="append", sink=rejects_dir)
     return spark.read.parquet(records_dir)
