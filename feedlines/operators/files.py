@@ -71,7 +71,9 @@ def most_requested_missing_names(requests: DataFrame, entries: DataFrame,
     """The ``k`` names most often requested but not found, across roots."""
     answers = find_files(requests, entries)
     missing = answers.filter((F.col("status") == NOT_FOUND) & F.col("name").isNotNull())
-    counts = missing.groupBy("name").agg(F.count_distinct("request_id").alias("n_requests"))
+    # find_files answers each request_id once, so counting rows counts distinct requests and
+    # lets every task add up its share of a popular name before the shuffle.
+    counts = missing.groupBy("name").agg(F.count("*").alias("n_requests"))
     ranked = top_rows(counts, [F.col("n_requests").desc(), F.col("name").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "name", "n_requests")
 
