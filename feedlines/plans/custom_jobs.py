@@ -70,6 +70,12 @@ def day_combiner(key: tuple, rows: Iterator[dict]) -> Iterator[tuple]:
     yield key[0], sum(r["n"] for r in rows)
 
 
+def busiest_combiner(key: tuple, rows: Iterator[dict]) -> Iterator[tuple]:
+    """Step 3, map side: each task's busiest date (the later date on equal counts)."""
+    best = max(rows, key=lambda r: (r["n_ratings"], r["date"]))
+    yield best["date"], best["n_ratings"], key[0]
+
+
 def busiest_reducer(key: tuple, rows: Iterator[dict]) -> Iterator[tuple]:
     """Step 3: the first row of the single group, ordered by count and date descending."""
     for row in rows:
@@ -80,7 +86,8 @@ def busiest_reducer(key: tuple, rows: Iterator[dict]) -> Iterator[tuple]:
 def chained_job_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The busiest rating day as three chained steps: map, count per date, pick the top.
 
-    The last step sees one row per date, a number bounded by the calendar.
+    Both reducers have combiners, so the last step's single group receives at most one
+    candidate per task.
     """
     return chain(
         ratings_of(spark, tables_dir).select("date"),
@@ -89,5 +96,6 @@ def chained_job_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
                     combiner=day_combiner),
         lambda df: df.withColumn("_all", F.lit(0)),
         reduce_step(["_all"], busiest_reducer, "date string, n_ratings bigint",
-                    order_by=[F.col("n_ratings").desc(), F.col("date").desc()]),
+                    order_by=[F.col("n_ratings").desc(), F.col("date").desc()],
+                    combiner=busiest_combiner),
     )
