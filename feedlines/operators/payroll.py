@@ -8,11 +8,12 @@ before the shuffle and a hot sector never moves whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlines.functions.aggregates import mean
 from feedlines.functions.ordering import ratio_key, top_rows
+from feedlines.functions.rules import integer_value
 
 HLL_LG_K = 14  # HLL sketch size: 2**14 slots, about 0.8% relative standard error.
 QUANTILE_ACCURACY = 10_000  # percentile_approx: rank error at most n / 10000.
@@ -111,3 +112,30 @@ def approx_distinct_employees_by_sector(records: DataFrame) -> DataFrame:
         F.count("*").alias("n_records"),
         F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", HLL_LG_K)).alias("approx_employees"),
     )
+
+
+def sector_salary_trend(records: DataFrame) -> DataFrame:
+    """Per sector and calendar year: records, mean salary, and the change in mean salary
+    from the sector's previous year with records.
+
+    Only records whose year field is an integer (blanks around it allowed) take part; the
+    rest carry no usable year. Columns: sector, year, n_records, avg_salary, prev_year,
+    prev_avg_salary, change, pct_change (NULL when there is no previous year or its mean
+    is 0). The window runs over one row per (sector, year), so a sector's history is as
+    long as its calendar, whatever its number of records.
+    """
+    dated = records.select("sector", "salary", integer_value(F.col("year")).alias("year"))
+    per_year = dated.filter(F.col("year").isNotNull()).groupBy("sector", "year").agg(
+        F.count("*").alias("n_records"), mean("salary").alias("avg_salary"))
+    by_year = Window.partitionBy("sector").orderBy("year")
+    prev_avg = F.col("prev_avg_salary")
+    change = F.col("avg_salary") - prev_avg
+    return per_year.select(
+        "sector", "year", "n_records", "avg_salary",
+        F.lag("year").over(by_year).alias("prev_year"),
+        F.lag("avg_salary").over(by_year).alias("prev_avg_salary"),
+    ).select(
+        "sector", "year", "n_records", "avg_salary", "prev_year", "prev_avg_salary",
+        change.alias("change"),
+        F.when(prev_avg != 0, change / prev_avg).alias("pct_change"),
+    )

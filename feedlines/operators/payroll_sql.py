@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the payroll jobs."""
 
-from feedlines.sources.records_sql import SALARY_PARSED, with_ctes
+from feedlines.sources.records_sql import SALARY_PARSED, integer_sql, with_ctes
 
 _W = with_ctes(SALARY_PARSED)
 
@@ -45,3 +45,22 @@ SELECT sector, CAST(rank AS INTEGER) AS rank, employee_id, avg_salary FROM (
   SELECT *, row_number() OVER (PARTITION BY sector ORDER BY avg_salary DESC, employee_id) AS rank
   FROM per_employee
 ) WHERE rank <= 3"""
+
+SECTOR_SALARY_TREND = _W + f""",
+per_year AS (
+  SELECT sector, {integer_sql('year')} AS year,
+         CAST(count(*) AS BIGINT) AS n_records, avg(salary) AS avg_salary
+  FROM salary_records
+  WHERE {integer_sql('year')} IS NOT NULL
+  GROUP BY 1, 2
+),
+with_prev AS (
+  SELECT *, lag(year) OVER (PARTITION BY sector ORDER BY year) AS prev_year,
+         lag(avg_salary) OVER (PARTITION BY sector ORDER BY year) AS prev_avg_salary
+  FROM per_year
+)
+SELECT sector, year, n_records, avg_salary, prev_year, prev_avg_salary,
+       avg_salary - prev_avg_salary AS change,
+       CASE WHEN prev_avg_salary <> 0
+            THEN (avg_salary - prev_avg_salary) / prev_avg_salary END AS pct_change
+FROM with_prev"""

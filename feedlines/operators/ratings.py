@@ -191,3 +191,17 @@ def monthly_genre_trend(records: DataFrame) -> DataFrame:
     """Per (genre, yyyy-mm month): number of ratings and mean rating."""
     return records.groupBy("genre", F.substring("date", 1, 7).alias("month")).agg(
         F.count("*").alias("n_ratings"), mean("rating").alias("avg_rating"))
+
+
+def genre_share_by_month(records: DataFrame) -> DataFrame:
+    """Each genre's share of a calendar month's ratings: month (yyyy-mm), genre, n_ratings,
+    month_ratings and share.
+
+    Ratings are counted per (month, genre) first; the month totals are then a window over
+    those few rows per month, so no month's ratings meet in one task.
+    """
+    month = F.substring("date", 1, 7).alias("month")
+    counts = records.groupBy(month, "genre").agg(F.count("*").alias("n_ratings"))
+    total = F.sum("n_ratings").over(Window.partitionBy("month"))
+    return counts.withColumn("month_ratings", total).withColumn(
+        "share", F.col("n_ratings") / F.col("month_ratings"))

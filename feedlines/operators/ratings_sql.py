@@ -91,3 +91,13 @@ MONTHLY_GENRE_TREND = _W + """
 SELECT genre, substr(date, 1, 7) AS month, CAST(count(*) AS BIGINT) AS n_ratings,
        avg(rating) AS avg_rating
 FROM rating_records GROUP BY genre, substr(date, 1, 7)"""
+
+GENRE_SHARE_BY_MONTH = _W + """,
+counts AS (
+  SELECT substr(date, 1, 7) AS month, genre, CAST(count(*) AS BIGINT) AS n_ratings
+  FROM rating_records GROUP BY 1, 2
+)
+SELECT month, genre, n_ratings,
+       CAST(sum(n_ratings) OVER (PARTITION BY month) AS BIGINT) AS month_ratings,
+       n_ratings / sum(n_ratings) OVER (PARTITION BY month) AS share
+FROM counts"""

@@ -201,6 +201,28 @@ def max_drawdown(records: DataFrame) -> DataFrame:
     )
 
 
+def quote_gaps(records: DataFrame, min_days: int = 1) -> DataFrame:
+    """Per company, the runs of at least ``min_days`` calendar days without a quote that
+    lie between two quoted dates: company, gap_start, gap_end, n_days, last_quoted and
+    next_quoted (dates as yyyy-mm-dd text).
+
+    A long run points at a feed outage for that company. Quotes are reduced to one row per
+    (company, date) before the window, so its partitions are bounded by the calendar.
+    """
+    days = records.select("company", F.to_date("date").alias("day")).distinct()
+    prev = F.lag("day").over(Window.partitionBy("company").orderBy("day"))
+    paired = days.select("company", prev.alias("before"), F.col("day").alias("after"))
+    n_days = F.datediff("after", "before") - 1
+    return paired.filter(F.col("before").isNotNull() & (n_days >= min_days)).select(
+        "company",
+        F.date_format(F.date_add("before", 1), "yyyy-MM-dd").alias("gap_start"),
+        F.date_format(F.date_sub("after", 1), "yyyy-MM-dd").alias("gap_end"),
+        n_days.cast("int").alias("n_days"),
+        F.date_format("before", "yyyy-MM-dd").alias("last_quoted"),
+        F.date_format("after", "yyyy-MM-dd").alias("next_quoted"),
+    )
+
+
 def approx_price_quantiles_by_company(records: DataFrame) -> DataFrame:
     """Approximate quartiles of each company's prices, with the exact quote count."""
     q = F.percentile_approx("price", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)

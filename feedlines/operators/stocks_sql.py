@@ -117,3 +117,18 @@ SELECT b.company, b.drawdown,
        END AS peak_date,
        CASE WHEN b.drawdown > 0 THEN b.trough_date END AS trough_date
 FROM best b"""
+
+QUOTE_GAPS = _W + """,
+days AS (SELECT DISTINCT company, CAST(date AS DATE) AS day FROM quote_records),
+paired AS (
+  SELECT company, lag(day) OVER (PARTITION BY company ORDER BY day) AS before, day AS after
+  FROM days
+)
+SELECT company,
+       strftime(before + INTERVAL 1 DAY, '%Y-%m-%d') AS gap_start,
+       strftime(after - INTERVAL 1 DAY, '%Y-%m-%d') AS gap_end,
+       CAST(date_diff('day', before, after) - 1 AS INTEGER) AS n_days,
+       strftime(before, '%Y-%m-%d') AS last_quoted,
+       strftime(after, '%Y-%m-%d') AS next_quoted
+FROM paired
+WHERE before IS NOT NULL AND date_diff('day', before, after) - 1 >= 1"""

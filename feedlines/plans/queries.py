@@ -115,6 +115,11 @@ def top_paid_employees_by_sector(spark: SparkSession, tables_dir: str) -> DataFr
     return payroll.top_paid_employees_by_sector(salaries(spark, tables_dir))
 
 
+def sector_salary_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean salary per sector and year with the change from the previous year."""
+    return payroll.sector_salary_trend(salaries(spark, tables_dir))
+
+
 def approx_median_salary_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payroll.approx_median_salary_by_sector(salaries(spark, tables_dir))
 
@@ -165,6 +170,11 @@ def daily_close_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stocks.daily_close_change(quotes(spark, tables_dir))
 
 
+def quote_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of calendar days without quotes between a company's quoted dates."""
+    return stocks.quote_gaps(quotes(spark, tables_dir))
+
+
 def moving_average_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stocks.moving_average_price(quotes(spark, tables_dir))
 
@@ -267,6 +277,11 @@ def monthly_genre_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.monthly_genre_trend(ratings_of(spark, tables_dir))
 
 
+def genre_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each genre's share of the month's ratings."""
+    return ratings.genre_share_by_month(ratings_of(spark, tables_dir))
+
+
 def rating_prediction_model(spark: SparkSession, tables_dir: str,
                             model_dir: str | None = None) -> DataFrame:
     """Fit the bias model on records whose seq is not a multiple of 10, save it, and

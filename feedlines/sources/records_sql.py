@@ -22,6 +22,11 @@ def _number(expr: str, pattern: str, sql_type: str) -> str:
     return f"TRY_CAST(nullif(regexp_extract({expr}, {pattern}, 1), '') AS {sql_type})"
 
 
+def integer_sql(expr: str) -> str:
+    """SQL for ``expr`` as a BIGINT under the integer grammar, NULL when it breaks it."""
+    return _number(expr, SQL_INTEGER, "BIGINT")
+
+
 # Every salary line with its reason for rejection (NULL for a record) and typed fields.
 SALARY_PARSED = f"""
 salary_split AS (

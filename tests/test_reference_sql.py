@@ -65,6 +65,9 @@ CASES = {
     "movie_genre_conflicts": (q.movie_genre_conflicts, ratings_sql.MOVIE_GENRE_CONFLICTS),
     "user_activity_span": (q.user_activity_span, ratings_sql.USER_ACTIVITY_SPAN),
     "monthly_genre_trend": (q.monthly_genre_trend, ratings_sql.MONTHLY_GENRE_TREND),
+    "genre_share_by_month": (q.genre_share_by_month, ratings_sql.GENRE_SHARE_BY_MONTH),
+    "sector_salary_trend": (q.sector_salary_trend, payroll_sql.SECTOR_SALARY_TREND),
+    "quote_gaps": (q.quote_gaps, stocks_sql.QUOTE_GAPS),
     "word_count": (q.word_count, text_sql.WORD_COUNT),
     "word_count_by_source": (q.word_count_by_source, text_sql.WORD_COUNT_BY_SOURCE),
     "top_words": (q.top_words, text_sql.TOP_WORDS),
