@@ -120,10 +120,10 @@ def top_movies_per_genre(records: DataFrame, k: int = 5) -> DataFrame:
 def rating_value_histogram(records: DataFrame) -> DataFrame:
     """How often each rating value occurs, and its share of all records."""
     counts = records.groupBy("rating").agg(F.count("*").alias("n_records"))
-    # One row per distinct rating value: the window spans a handful of rows.
-    everything = Window.partitionBy()
-    return counts.withColumn(
-        "share", F.col("n_records") / F.sum("n_records").over(everything))
+    # The grand total is a scalar subquery: Spark computes the one value once (from partial
+    # sums) and hands it to every task, so the values' rows never meet in one task.
+    total = counts.agg(F.sum("n_records")).scalar()
+    return counts.select("rating", "n_records", (F.col("n_records") / total).alias("share"))
 
 
 def genre_rating_stats(records: DataFrame) -> DataFrame:
