@@ -44,8 +44,13 @@ def read_upserts(spark: SparkSession, table: str, keys: Sequence[str],
         if schema is None or "PATH_NOT_FOUND" not in str(missing):
             raise
         return spark.createDataFrame([], schema)
-    latest = versions.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return versions.join(latest, [*keys, "batch"]).drop("batch")
+    # One aggregate keeps the row of the highest batch per key: each task reduces its
+    # versions before the shuffle, and there is no join back to the versions.
+    columns = [c for c in versions.columns if c != "batch"]
+    values = [c for c in columns if c not in keys]
+    latest = versions.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), "batch").alias("_row"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}") for c in columns])
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
