@@ -14,11 +14,24 @@ from pyspark.sql.types import StringType
 WORD_SEPARATOR = r"[ \t\n\r\x0B\f]+"
 
 
+# The ASCII characters of Unicode general category P (punctuation), in code-point order.
+ASCII_PUNCTUATION = "!\"#%&'()*,-./:;?@[\\]_{}"
+
+
 def split_words(text: Column) -> Column:
     """The words of ``text`` as an array, with the empty strings around separators removed."""
     return F.filter(F.split(text, WORD_SEPARATOR, -1), lambda w: w != "")
 
 
+def is_ascii(word: Column) -> Column:
+    """True when every character of ``word`` is ASCII."""
+    return word.rlike(r"^[\x00-\x7F]*\z")
+
+
+def normalize_ascii_word(word: Column) -> Column:
+    """:func:`normalize_word` for ASCII words, on the JVM: NFC leaves ASCII unchanged, the
+    lower-case mapping of ASCII is A-Z to a-z, and edge punctuation is ASCII_PUNCTUATION."""
+    return F.btrim(F.lower(word), F.lit(ASCII_PUNCTUATION))
 
 
 def normalize_word(word: str) -> str:

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlines.functions.ordering import top_rows
-from feedlines.functions.words import normalize_words, split_words
+from feedlines.functions.words import (
+    is_ascii,
+    normalize_ascii_word,
+    normalize_words,
+    split_words,
+)
 
 DISTINCT_LG_K = 16  # HLL sketch size for the vocabulary: about 0.4% relative standard error.
 
@@ -34,12 +39,18 @@ def word_count_by_source(lines: DataFrame) -> DataFrame:
 def word_count_normalized(lines: DataFrame) -> DataFrame:
     """Word counts after NFC normalisation, lower-casing and trimming edge punctuation.
 
-    Words are first counted exactly as written (on the JVM); only the distinct words then go
-    through the Python normaliser, in Arrow batches, and their counts are added up again.
-    Python sees the vocabulary, never the occurrences.
+    Words are first counted exactly as written (on the JVM). Distinct ASCII words are then
+    folded on the JVM too; only the distinct non-ASCII words go through the Python
+    normaliser, in Arrow batches. The folded counts are added up again, so a non-ASCII
+    word that folds to an ASCII one joins its count. Python sees part of the vocabulary,
+    never the occurrences.
     """
     raw = word_count(lines)
-    folded = raw.select(normalize_words(F.col("word")).alias("word"), "n")
+    word = F.col("word")
+    ascii_words = raw.filter(is_ascii(word)).select(
+        normalize_ascii_word(word).alias("word"), "n")
+    other_words = raw.filter(~is_ascii(word)).select(normalize_words(word).alias("word"), "n")
+    folded = ascii_words.unionByName(other_words)
     return (folded.filter(F.col("word") != "")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
