@@ -2,8 +2,8 @@
 
 Ratings are never range-checked or clamped, texts are compared exactly ('Drama' and 'drama'
 are two genres), and repeated lines count every time. Selections of one day or movie order on
-exact keys with the tie rules of the original jobs: the earliest date wins a minimum, the
-latest date a maximum, and movie ids compare as text.
+exact keys with fixed tie rules: the earliest date wins a minimum, the latest date a maximum,
+and movie ids compare as text.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Run one job by name from the command line.
 
-Over raw text files, in the original key/value output format::
+Over raw text files, in the classic MapReduce key/value output format::
 
     python -m feedlines.plans.jobs genre_extremes hdfs:///feeds/ratings/ --output out/
 
@@ -40,8 +40,8 @@ class TextJob:
     value: object
 
 
-# The original jobs and their output pairs. The day jobs emit the winning metric as key and
-# the date as value, as their single final reducer did.
+# The command-line jobs and their output pairs. The day jobs emit the winning metric as key
+# and the date as value, the pair a single final reducer yields.
 TEXT_JOBS: dict[str, TextJob] = {
     "avg_salary_by_sector": TextJob(rec.salary_records, payroll.avg_salary_by_sector,
                                     "sector", "avg_salary"),
@@ -69,7 +69,7 @@ TEXT_JOBS: dict[str, TextJob] = {
 
 
 def run_text_job(spark: SparkSession, name: str, inputs: Sequence[str], output: str) -> None:
-    """Run an original job over raw text files and write key/value lines to ``output``."""
+    """Run a command-line job over raw text files and write key/value lines to ``output``."""
     job = TEXT_JOBS[name]
     lines = read_text_lines(spark, list(inputs))
     result = job.run(job.parse(lines) if job.parse else lines)

@@ -20,7 +20,7 @@ def read_pairs(spark, folder):
     return sorted(pairs, key=repr)
 
 
-def test_text_jobs_write_original_pairs(spark, scratch):
+def test_text_jobs_write_key_value_pairs(spark, scratch):
     feed = os.path.join(scratch, "ratings")
     write_lines(feed, "a.txt", ["u1,9,4,drama,2020-02-01", "u2,10,4,drama,2020-02-01",
                                 "u1,20,3,comedy,2020-02-02", "u3,20,3,comedy,2020-02-02"])
