@@ -8,7 +8,7 @@ and movie ids compare as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlines.functions.aggregates import mean
@@ -205,3 +205,30 @@ def genre_share_by_month(records: DataFrame) -> DataFrame:
     total = F.sum("n_ratings").over(Window.partitionBy("month"))
     return counts.withColumn("month_ratings", total).withColumn(
         "share", F.col("n_ratings") / F.col("month_ratings"))
+
+
+def _month_index(month: Column) -> Column:
+    """Months since year 0 of a 'yyyy-mm' text."""
+    return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+
+
+def rating_cohort_activity(records: DataFrame) -> DataFrame:
+    """Users grouped by the calendar month of their first rating (their cohort), and how
+    active each cohort is in every later month: cohort_month, month, months_since, n_users
+    (cohort members who rated that month) and n_ratings.
+
+    Ratings are first reduced to one row per (user, month); the first month is a window over
+    a user's months, which the calendar bounds however much the user rates.
+    """
+    user_months = records.groupBy("user_id", F.substring("date", 1, 7).alias("month")).agg(
+        F.count("*").alias("n"))
+    tagged = user_months.withColumn(
+        "cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    per_cohort = tagged.groupBy("cohort_month", "month").agg(
+        F.count("*").alias("n_users"), F.sum("n").alias("n_ratings"))
+    return per_cohort.select(
+        "cohort_month", "month",
+        (_month_index(F.col("month")) - _month_index(F.col("cohort_month"))).alias(
+            "months_since"),
+        "n_users", "n_ratings",
+    )

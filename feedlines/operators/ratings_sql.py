@@ -101,3 +101,18 @@ SELECT month, genre, n_ratings,
        CAST(sum(n_ratings) OVER (PARTITION BY month) AS BIGINT) AS month_ratings,
        n_ratings / sum(n_ratings) OVER (PARTITION BY month) AS share
 FROM counts"""
+
+_MONTH_INDEX = "(CAST(substr({m}, 1, 4) AS INTEGER) * 12 + CAST(substr({m}, 6, 2) AS INTEGER))"
+
+RATING_COHORT_ACTIVITY = _W + f""",
+user_months AS (
+  SELECT user_id, substr(date, 1, 7) AS month, count(*) AS n FROM rating_records GROUP BY 1, 2
+),
+tagged AS (
+  SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort_month FROM user_months
+)
+SELECT cohort_month, month,
+       CAST({_MONTH_INDEX.format(m='month')} - {_MONTH_INDEX.format(m='cohort_month')}
+            AS INTEGER) AS months_since,
+       CAST(count(*) AS BIGINT) AS n_users, CAST(sum(n) AS BIGINT) AS n_ratings
+FROM tagged GROUP BY cohort_month, month"""

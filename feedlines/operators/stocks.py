@@ -201,6 +201,26 @@ def max_drawdown(records: DataFrame) -> DataFrame:
     )
 
 
+def price_volatility_by_company(records: DataFrame) -> DataFrame:
+    """Per company, how much the close moves from one quoted date to the next: n_changes,
+    avg_pct_change, stddev_pct_change (sample), largest_fall and largest_rise, all over the
+    relative changes of :func:`daily_close_change`.
+
+    Changes from a close of 0 have no relative size and are left out; a company with fewer
+    than two quoted dates gives no row, and one with a single change has a NULL deviation.
+    The aggregates are mergeable, so a heavily quoted company is reduced in every task.
+    """
+    pct = F.col("pct_change")
+    changes = daily_close_change(records).filter(pct.isNotNull())
+    return changes.groupBy("company").agg(
+        F.count("*").alias("n_changes"),
+        F.avg(pct).alias("avg_pct_change"),
+        F.stddev_samp(pct).alias("stddev_pct_change"),
+        F.min(pct).alias("largest_fall"),
+        F.max(pct).alias("largest_rise"),
+    )
+
+
 def quote_gaps(records: DataFrame, min_days: int = 1) -> DataFrame:
     """Per company, the runs of at least ``min_days`` calendar days without a quote that
     lie between two quoted dates: company, gap_start, gap_end, n_days, last_quoted and

@@ -132,3 +132,15 @@ SELECT company,
        strftime(after, '%Y-%m-%d') AS next_quoted
 FROM paired
 WHERE before IS NOT NULL AND date_diff('day', before, after) - 1 >= 1"""
+
+PRICE_VOLATILITY_BY_COMPANY = _W + _CLOSES + """,
+changes AS (
+  SELECT company, CASE WHEN prev_close <> 0 THEN (close - prev_close) / prev_close END AS pct
+  FROM (
+    SELECT *, lag(close) OVER (PARTITION BY company ORDER BY date) AS prev_close FROM closes
+  )
+)
+SELECT company, CAST(count(*) AS BIGINT) AS n_changes, avg(pct) AS avg_pct_change,
+       stddev_samp(pct) AS stddev_pct_change, min(pct) AS largest_fall,
+       max(pct) AS largest_rise
+FROM changes WHERE pct IS NOT NULL GROUP BY company"""

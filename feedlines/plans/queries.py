@@ -175,6 +175,11 @@ def quote_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stocks.quote_gaps(quotes(spark, tables_dir))
 
 
+def price_volatility_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of each company's day-to-day relative close changes."""
+    return stocks.price_volatility_by_company(quotes(spark, tables_dir))
+
+
 def moving_average_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stocks.moving_average_price(quotes(spark, tables_dir))
 
@@ -282,6 +287,11 @@ def genre_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.genre_share_by_month(ratings_of(spark, tables_dir))
 
 
+def rating_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity per month of users grouped by the month of their first rating."""
+    return ratings.rating_cohort_activity(ratings_of(spark, tables_dir))
+
+
 def rating_prediction_model(spark: SparkSession, tables_dir: str,
                             model_dir: str | None = None) -> DataFrame:
     """Fit the bias model on records whose seq is not a multiple of 10, save it, and

@@ -68,6 +68,9 @@ CASES = {
     "genre_share_by_month": (q.genre_share_by_month, ratings_sql.GENRE_SHARE_BY_MONTH),
     "sector_salary_trend": (q.sector_salary_trend, payroll_sql.SECTOR_SALARY_TREND),
     "quote_gaps": (q.quote_gaps, stocks_sql.QUOTE_GAPS),
+    "price_volatility_by_company": (q.price_volatility_by_company,
+                                    stocks_sql.PRICE_VOLATILITY_BY_COMPANY),
+    "rating_cohort_activity": (q.rating_cohort_activity, ratings_sql.RATING_COHORT_ACTIVITY),
     "word_count": (q.word_count, text_sql.WORD_COUNT),
     "word_count_by_source": (q.word_count_by_source, text_sql.WORD_COUNT_BY_SOURCE),
     "top_words": (q.top_words, text_sql.TOP_WORDS),

@@ -41,3 +41,28 @@ def test_genre_share_by_month_adds_up(spark):
     assert got[("2020-01", "drama")] == (2, 3, pytest.approx(2 / 3))
     assert got[("2020-01", "comedy")] == (1, 3, pytest.approx(1 / 3))
     assert got[("2020-02", "comedy")] == (1, 1, 1.0)
+
+
+def test_price_volatility_skips_zero_closes(spark):
+    raw = lines(spark, ["a,10,2020-01-01", "a,11,2020-01-02", "a,9.9,2020-01-03",
+                        "z,0,2020-01-01", "z,5,2020-01-02", "z,10,2020-01-03",
+                        "one,3,2020-01-01"])
+    got = {r.company: r for r in stocks.price_volatility_by_company(
+        rec.quote_records(raw)).collect()}
+    assert sorted(got) == ["a", "z"]
+    a = got["a"]
+    assert a.n_changes == 2
+    assert a.avg_pct_change == pytest.approx((0.1 - 0.1) / 2, abs=1e-12)
+    assert a.stddev_pct_change == pytest.approx(0.1 * 2 ** 0.5)
+    assert (a.largest_fall, a.largest_rise) == (pytest.approx(-0.1), pytest.approx(0.1))
+    # The change from a close of 0 has no relative size; one change leaves no deviation.
+    assert (got["z"].n_changes, got["z"].stddev_pct_change) == (1, None)
+
+
+def test_rating_cohorts_follow_first_month(spark):
+    raw = lines(spark, ["u1,m,4,g,2019-12-31", "u1,m,3,g,2020-01-01", "u1,m,3,g,2020-01-05",
+                        "u2,m,5,g,2020-01-02", "u2,m,5,g,2021-01-02", "u3,m,1,g,2020-01-09"])
+    got = {(r.cohort_month, r.month): (r.months_since, r.n_users, r.n_ratings)
+           for r in ratings.rating_cohort_activity(rec.rating_records(raw)).collect()}
+    assert got == {("2019-12", "2019-12"): (0, 1, 1), ("2019-12", "2020-01"): (1, 1, 2),
+                   ("2020-01", "2020-01"): (0, 2, 2), ("2020-01", "2021-01"): (12, 1, 1)}
