@@ -4,8 +4,9 @@ A rating is predicted as ``mean + movie_bias + user_bias``, clipped to the 1-5 s
 biases are fitted by alternating least squares on the residuals: each half-step is one
 ``groupBy`` over the training records joined with the other side's biases, so the work is
 distributed by user and by movie; a heavy user or a popular movie is handled by partial
-aggregation and adaptive skew joins. Each iteration's bias tables are written to the model
-folder and read back, which keeps the lineage one iteration long.
+aggregation and adaptive skew joins. The training set is written once and each iteration's
+bias tables are written to the model folder and read back, which keeps the lineage one
+iteration long.
 """
 
 from __future__ import annotations
@@ -64,7 +65,14 @@ def fit_bias_model(train: DataFrame, work: str, iterations: int = 4,
     ``movie_reg`` and ``user_reg`` shrink the biases of ids with few ratings towards 0.
     """
     spark = train.sparkSession
-    train = train.select("user_id", "movie_id", F.col("rating").cast("double"))
+    # The training set is written once as a compact table: every half-step then reads three
+    # columns instead of parsing the feed again, and its lineage starts at this table. Joins
+    # with the bias tables still shuffle by their key, so adaptive execution can split a
+    # very active user or a very popular movie.
+    train_path = join_path(work, "train")
+    train.select("user_id", "movie_id", F.col("rating").cast("double")).write.mode(
+        "overwrite").parquet(train_path)
+    train = spark.read.parquet(train_path)
     mean = train.agg(F.avg("rating")).first()[0]
     users = spark.createDataFrame([], "user_id string, user_bias double")
     movies = None
