@@ -13,7 +13,6 @@ from pyspark.sql.types import StringType
 # return, vertical tab, form feed). U+00A0 and other Unicode spaces belong to words.
 WORD_SEPARATOR = r"[ \t\n\r\x0B\f]+"
 
-
 # The ASCII characters of Unicode general category P (punctuation), in code-point order.
 ASCII_PUNCTUATION = "!\"#%&'()*,-./:;?@[\\]_{}"
 
