@@ -92,3 +92,26 @@ def test_walk_lists_hidden_empty_and_nested_files(spark, scratch):
         ("/a.txt", "file", 1, 3), ("/b c+d%.txt", "file", 1, 1), ("/empty.txt", "file", 1, 0),
         ("/.hid", "file", 1, 2), ("/_meta", "file", 1, 1), ("/sub", "dir", 1, None),
         ("/sub/deep.txt", "file", 2, 4), ("/sub/a.txt", "file", 2, 5)])
+
+
+def test_line_numbers_survive_many_splits(spark, scratch):
+    # Made-up lines of uneven length, so that split boundaries fall inside lines.
+    texts = [("x" * (i % 37)) + f",{i}" for i in range(400)] + ["", "tail"]
+    folder = os.path.join(scratch, "split")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", newline="") as handle:
+        handle.write("\n".join(texts[:250]) + "\n")
+    with open(os.path.join(folder, "b.txt"), "w", newline="") as handle:
+        handle.write("\n".join(texts[250:]))
+    keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "512")
+        numbered = read_text_lines(spark, folder)
+        assert numbered.rdd.getNumPartitions() > 10
+        rows = sorted((r.seq, r.line) for r in numbered.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert rows == list(enumerate(texts, start=1))
