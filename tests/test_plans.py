@@ -5,6 +5,7 @@ add up to the input.
 """
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedlines.operators import ratings, stocks, text
@@ -18,6 +19,9 @@ CORE_JOBS = [
     "stable_stocks", "stable_stocks_by_date", "black_day", "user_rating_stats", "busiest_day",
     "quietest_day", "movie_rating_stats", "worst_rated_day", "best_rated_day", "genre_extremes",
     "genre_extremes_by_mean", "word_count",
+    # Trend and gap reports, whose windows are partitioned by their group key.
+    "sector_salary_trend", "genre_share_by_month", "rating_cohort_activity", "quote_gaps",
+    "price_volatility_by_company",
 ]
 
 # Operators that would mean Python evaluation, whole groups in one row, or one task for all.
@@ -26,9 +30,9 @@ FORBIDDEN = ["ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroups
              "BroadcastNestedLoopJoin"]
 
 
-def plan_of(df, capsys):
+def plan_of(df, capsys, mode="simple"):
     capsys.readouterr()
-    df.explain(mode="formatted")
+    df.explain(mode=mode)
     return capsys.readouterr().out
 
 
@@ -39,16 +43,21 @@ def test_core_job_plans_stay_on_the_jvm(spark, capsys, name):
         assert marker not in plan, f"{name} plan contains {marker}"
 
 
-def test_plan_check_sees_python_steps(spark, capsys):
-    # The normalised word count sends the vocabulary through Python on purpose.
+def test_plan_check_sees_python_steps_and_global_windows(spark, capsys):
+    # The normalised word count sends part of the vocabulary through Python on purpose.
     plan = plan_of(q.word_count_normalized(spark, data_dir("sf0.001")), capsys)
     assert "ArrowEvalPython" in plan
+    # A running total over all dates, written without a partition key, for contrast.
+    unkeyed = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    days = ratings.daily_rating_stats(q.ratings_of(spark, data_dir("sf0.001")))
+    plan = plan_of(days.withColumn("running", F.sum("n_ratings").over(unkeyed)), capsys)
+    assert "Exchange SinglePartition" in plan
 
 
 @pytest.mark.parametrize("name", ["avg_salary_by_sector", "user_rating_stats", "black_day",
                                   "genre_extremes", "word_count"])
 def test_scans_read_only_the_line_column(spark, capsys, name):
-    plan = plan_of(getattr(q, name)(spark, data_dir("sf0.001")), capsys)
+    plan = plan_of(getattr(q, name)(spark, data_dir("sf0.001")), capsys, mode="formatted")
     schemas = [line.strip() for line in plan.splitlines() if line.strip().startswith("ReadSchema")]
     assert schemas and all(s == "ReadSchema: struct<line:string>" for s in schemas)
 
