@@ -3,9 +3,9 @@
 The library turns raw text feeds (payroll lines, stock quotes, movie ratings, prose) into typed
 DataFrames and answers the classic grouped questions about them: means and counts per key, the
 extreme dates of each stock, stable stocks, black days, busiest and best-rated days, the best and
-worst movie per genre, and word counts. It also catalogs and looks up files on shared storage and
-serves the file-service request queue, all with Spark's public DataFrame and Structured Streaming
-APIs.
+worst movie per genre, and word counts, along with trends, gaps, cohorts and approximate
+statistics. It also catalogs and looks up files on shared storage and serves the file-service
+request queue, all with Spark's public DataFrame and Structured Streaming APIs.
 
 Modules:
 
