@@ -3,7 +3,7 @@
 Each parser adds ``reason`` to every line: NULL for a record, otherwise the first rule the line
 breaks, in this order:
 
-- ``blank``: the line is empty;
+- ``blank``: the line is empty (or NULL);
 - ``too_few_fields``: fewer than 3 fields (5 for ratings);
 - ``bad_number``: the salary, price or rating field breaks its number grammar;
 - ``bad_date``: the quote date or the rating's last field is not a yyyy-mm-dd calendar date.
@@ -72,7 +72,7 @@ def _line() -> Column:
 def _reason(min_fields: int, number: Column, date_ok: Column | None) -> Column:
     line = _line()
     rule = (
-        F.when(line == "", F.lit("blank"))
+        F.when(line.isNull() | (line == ""), F.lit("blank"))
         .when(~has_fields(line, min_fields), F.lit("too_few_fields"))
         .when(number.isNull(), F.lit("bad_number"))
     )
@@ -217,7 +217,8 @@ def rejected_lines(feed: str, lines: DataFrame) -> DataFrame:
     The cheap validity predicate drops the records first; the reason is then worked out only
     for the few lines that remain.
     """
-    parsed = PARSERS[feed](lines.filter(~VALIDITY[feed](_line())))
+    is_record = F.coalesce(VALIDITY[feed](_line()), F.lit(False))
+    parsed = PARSERS[feed](lines.filter(~is_record))
     return parsed.select(*REJECT_COLUMNS)
 
 

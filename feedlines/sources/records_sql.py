@@ -40,7 +40,7 @@ salary_parsed AS (
   FROM salary_split
 ),
 salary_checked AS (
-  SELECT *, CASE WHEN line = '' THEN 'blank'
+  SELECT *, CASE WHEN line IS NULL OR line = '' THEN 'blank'
                  WHEN len(f) < 3 THEN 'too_few_fields'
                  WHEN salary IS NULL THEN 'bad_number' END AS reason
   FROM salary_parsed
@@ -60,7 +60,7 @@ quote_parsed AS (
   FROM quote_split
 ),
 quote_checked AS (
-  SELECT *, CASE WHEN line = '' THEN 'blank'
+  SELECT *, CASE WHEN line IS NULL OR line = '' THEN 'blank'
                  WHEN len(f) < 3 THEN 'too_few_fields'
                  WHEN price IS NULL THEN 'bad_number'
                  WHEN NOT {_date_ok('date')} THEN 'bad_date' END AS reason
@@ -82,7 +82,7 @@ rating_parsed AS (
   FROM rating_split
 ),
 rating_checked AS (
-  SELECT *, CASE WHEN line = '' THEN 'blank'
+  SELECT *, CASE WHEN line IS NULL OR line = '' THEN 'blank'
                  WHEN len(f) < 5 THEN 'too_few_fields'
                  WHEN rating IS NULL THEN 'bad_number'
                  WHEN NOT {_date_ok('date')} THEN 'bad_date' END AS reason

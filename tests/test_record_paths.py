@@ -51,3 +51,17 @@ def test_has_fields_matches_field_count(spark, n):
         rec.has_fields(F.col("line"), n).alias("a"),
         (rec.field_count(F.col("line")) >= n).alias("b")).collect()
     assert all(r.a == r.b for r in got)
+
+
+@pytest.mark.parametrize("feed", ["salary", "quote", "rating"])
+def test_null_line_is_set_aside_as_blank(spark, feed):
+    lines = spark.createDataFrame(
+        [(1, "edge.txt", None), (2, "edge.txt", ""), (3, "edge.txt", "a,b")],
+        "seq long, source string, line string")
+    fast = {"salary": rec.salary_records, "quote": rec.quote_records,
+            "rating": rec.rating_records}[feed]
+    assert fast(lines).filter("seq <= 2").count() == 0
+    reasons = {r.seq: r.reason for r in rec.rejected_lines(feed, lines).collect()}
+    assert reasons == {1: "blank", 2: "blank", 3: "too_few_fields"}
+    tagged = {r.seq: r.reason for r in rec.PARSERS[feed](lines).collect()}
+    assert tagged == reasons
