@@ -9,7 +9,8 @@ from feedlines.sources import records as rec
 
 def lines(spark, texts):
     return spark.createDataFrame(
-        [(i + 1, "test.txt", t) for i, t in enumerate(texts)], "seq long, source string, line string")
+        [(i + 1, "test.txt", t) for i, t in enumerate(texts)],
+        "seq long, source string, line string")
 
 
 def as_dict(df, key, *values):
