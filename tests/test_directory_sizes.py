@@ -1,4 +1,5 @@
-"""Directory roll-ups on a hand-made tree: nested files, an empty directory and a bare root."""
+"""Catalog reports on hand-made entries: directory roll-ups (nested files, an empty directory,
+a bare root) and file extensions."""
 
 from feedlines.operators import files
 
@@ -24,3 +25,12 @@ def test_sizes_roll_up_through_every_level(spark):
         "/r": (0, 4, 23, 3), "/r/a": (1, 3, 18, 1), "/r/a/b": (2, 2, 11, 0),
         "/r/empty": (1, 0, 0, 0), "/s": (0, 0, 0, 1), "/s/only": (1, 0, 0, 0),
     }
+
+
+def test_file_extensions_follow_the_last_dot(spark):
+    names = [".hidden", "a.", "a.b.C", "README", "x.TXT", "y.txt", "..z"]
+    entries = spark.createDataFrame(
+        [("/r", "/r", n, f"/r/{n}", "file", 1, 1) for n in names], ENTRY_SCHEMA)
+    got = {(r.extension, r.n_files) for r in files.file_extension_summary(entries).collect()}
+    # A leading dot alone or a trailing dot gives no extension; case is folded.
+    assert got == {("", 3), ("c", 1), ("txt", 2), ("z", 1)}
