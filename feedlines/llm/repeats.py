@@ -81,10 +81,16 @@ def window_ranges(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield grams[place], covered, first + begin, last + begin
 
 
-def window_hashes(data: bytes, length: int, first: int, last: int) -> np.ndarray:
-    """Hashes of the windows that start at ``first`` to ``last``."""
-    part = Hashes(np.frombuffer(data, np.uint8)[first:last + length])
-    return part.of(slice(None, last - first + 1), slice(length, None))
+def window_hashes(data: bytes, length: int, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the windows at ``starts``, which ascend."""
+    found = [np.zeros(0, np.uint64)]
+    while len(starts):
+        begin = starts[0]
+        near = np.searchsorted(starts, begin + PIECE)
+        part = Hashes(np.frombuffer(data, np.uint8)[begin:starts[near - 1] + length])
+        found.append(part.of(starts[:near] - begin, starts[:near] - begin + length))
+        starts = starts[near:]
+    return np.concatenate(found)
 
 
 def _batch(schema: str, columns: list[list[np.ndarray]], rows: list[int], batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -125,15 +131,18 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (data, open_ranges) in enumerate(zip(batch["_text"], batch["open"])):
-                rows, columns, data = [], [[], [], []], data.as_py()
-                for part in open_ranges.as_py():
-                    rows.append(row)
-                    at = np.arange(part["first"], part["last"] + 1)
-                    columns[0].append(window_hashes(data, length, part["first"], part["last"]))
-                    columns[1].append(at)
-                    columns[2].append(np.full(len(at), part["alone"], np.int64))
-                yield _batch("_id _text_hash digit first alone", columns, rows, batch)
+            rows, columns = [], [[], [], []]
+            for row, (data, ranges_left) in enumerate(zip(batch["_text"], batch["open"])):
+                first, last, alone = (ranges_left.values.field(i).to_numpy() for i in range(3))
+                order = np.argsort(first)
+                first, counts = first[order], (last - first)[order] + 1
+                starts = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                rows.append(row)
+                for column, values in zip(columns, (
+                        window_hashes(data.as_py(), length, starts), starts,
+                        np.repeat(alone[order], counts).astype(np.int64))):
+                    column.append(values)
+            yield _batch("_id _text_hash digit first alone", columns, rows, batch)
 
     key_types = "_id long, _text_hash long, digit long"
     parts = texts.mapInArrow(ranges, f"{key_types}, covered long, first long, last long")
