@@ -38,18 +38,27 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(31)
 
 
+def _open_runs(words: np.ndarray, length: int) -> np.ndarray:
+    """Starts of the runs of ``length`` words without a negative one."""
+    closed = np.concatenate([[0], np.cumsum(words < 0)])
+    return np.flatnonzero(closed[length:] == closed[:-length])
+
+
 def _common_runs(item: np.ndarray, text: np.ndarray, length: int) -> list[tuple[int, int, int]]:
     """Common runs of at least ``length`` unmarked words, longest first: (-words, in item, in text).
 
     Marked words are negative and equal nothing.
     """
+    here, there = _open_runs(item, length), _open_runs(text, length)
+    if not len(here) or not len(there):
+        return []
     places: dict[int, list[int]] = {}
-    for i, key in enumerate(run_hashes(item, length).tolist()):
+    for i, key in zip(here.tolist(), run_hashes(item, length)[here].tolist()):
         places.setdefault(key, []).append(i)
-    there = run_hashes(text, length)
+    keys = run_hashes(text, length)
     found = set()
-    for j in np.flatnonzero(np.isin(there, np.fromiter(places, np.uint64))).tolist():
-        for i in places[int(there[j])]:
+    for j in there[np.isin(keys[there], np.fromiter(places, np.uint64))].tolist():
+        for i in places[int(keys[j])]:
             if i and j and item[i - 1] == text[j - 1] >= 0:
                 continue  # part of a run that began before
             size = min(len(item) - i, len(text) - j)
