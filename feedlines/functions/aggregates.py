@@ -5,24 +5,49 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PART_BITS = 22
+
+
+def exact_sum(col: str | Column) -> Column:
+    """Sum of a 64-bit integer column as an exact decimal, which no group can overflow.
+
+    The numbers are cut into three parts of at most 22 bits. Each part adds up safely in 64 bits
+    for about 2 * 10**12 rows, and only the three totals become decimals.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    c = c.cast("long")
+    mask = F.lit((1 << PART_BITS) - 1).cast("long")
+    parts = [c.bitwiseAND(mask), F.shiftright(c, PART_BITS).bitwiseAND(mask),
+             F.shiftright(c, 2 * PART_BITS)]
+    low, middle, high = (F.sum(part).cast("decimal(20,0)") for part in parts)
+    unit = F.lit(1 << PART_BITS).cast("decimal(7,0)")
+    return (low + unit * (middle + unit * high)).cast("decimal(38,0)")
+
 
 def mean(col: str | Column) -> Column:
-    """Mean of an integer column: the exact 64-bit sum divided by the count.
+    """Mean of an integer column: the exact sum divided by the count.
 
-    Spark's ``avg`` adds integers as doubles, which stops being exact past 2**53; summing as
-    bigint keeps the total exact (and raises on overflow under ANSI mode) so that the only
+    Spark's ``avg`` adds integers as doubles, which stops being exact past 2**53. Here the only
     rounding is the final division. NULL for a group without values.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.try_divide(F.sum(c).cast("double"), F.count(c))
+    return F.try_divide(exact_sum(col).cast("double"), F.count(col))
 
 
-def exact_decimal_sum(col: str | Column, scale: int = 8) -> Column:
-    """Sum of a double column computed exactly in decimal arithmetic, rounded to ``scale``.
+def exact_price_total(col: str | Column) -> Column:
+    """Sum of a double column, added exactly, then rounded to 8 decimals: a struct that sorts.
 
-    Each double converts to its shortest decimal text (0.1 stays 0.1), the decimals add up
-    without error, and only the total is rounded, so the result does not depend on how rows
-    are partitioned.
+    Each double stands for its shortest decimal text (0.1 stays 0.1). Whole and fractional parts
+    are added separately as decimals, so the result doesn't depend on how rows are partitioned.
+    Fractions are kept to 18 places. Where a number of 10**20 or more, or an infinite one, takes
+    part, or the total has over 29 whole digits, ``exact`` is null and ``value`` is the ordinary
+    double sum.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(F.sum(c.cast("decimal(38,12)")), scale)
+    fits = F.abs(c) < 1e20
+    number = F.when(fits, c).cast("decimal(38,18)")
+    fraction = (number % F.lit(1).cast("decimal(1,0)")).cast("decimal(18,18)")
+    whole = (number - fraction).cast("decimal(20,0)")
+    # 29 whole digits, a carry and the decimals fill Spark's 38; with more, the scale would shrink.
+    total = F.sum(whole).try_cast("decimal(29,0)") + F.round(F.sum(fraction), 8).cast("decimal(20,8)")
+    total = F.when(F.bool_and(fits), total)
+    return F.struct(F.coalesce(total.cast("double"), F.sum(c)).alias("value"), total.alias("exact"))

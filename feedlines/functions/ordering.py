@@ -47,8 +47,3 @@ def top_rows(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank",
     """
     spec = Window.partitionBy(*(partition_by or [])).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(spec)).filter(F.col(rank_col) <= k)
-
-
-def first_by_struct(prefix: str, *fields: Column) -> Column:
-    """``min(struct(fields))``: the smallest tuple, comparing fields left to right."""
-    return F.min(F.struct(*fields)).alias(prefix)

@@ -12,13 +12,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEFAULT_BLOCK_ROWS = 1 << 20
 
 
-def seq_block(seq: str = "seq", block_rows: int = DEFAULT_BLOCK_ROWS) -> Column:
-    """Block number of a row by its arrival position."""
-    return F.floor(F.col(seq) / F.lit(block_rows)).cast("long")
+def seq_blocks(df: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> list[Column]:
+    """Blocks of rows by arrival position ``seq``: ranges of numbers, or the splits of text files."""
+    if isinstance(df.schema["seq"].dataType, StructType):
+        return [F.col("seq.source"), F.col("seq.block_start")]
+    return [F.floor(F.col("seq") / F.lit(block_rows)).cast("long")]
 
 
 def never_falls(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,

@@ -48,6 +48,10 @@ def normalize_word(word: str) -> str:
 
 
 @F.pandas_udf(StringType())
-def normalize_words(words: pd.Series) -> pd.Series:
-    """Vectorised :func:`normalize_word` over an Arrow batch of words."""
-    return words.map(normalize_word)
+def _normalize(words: pd.Series) -> pd.Series:
+    return words.map(normalize_word, na_action="ignore")
+
+
+# Spark moves filters on deterministic functions below an aggregation, where every occurrence
+# of a word would be normalised.
+normalize_words = _normalize.asNondeterministic()

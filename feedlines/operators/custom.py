@@ -9,7 +9,8 @@ classic MapReduce code:
   iterator over that key's rows in a given order, yielding zero or more rows;
 - :func:`chain`: several steps, each consuming the previous step's output.
 
-Mappers run inside ``mapInPandas`` over Arrow batches. Reducers run after a shuffle by key
+Rows reach user code as dicts of plain Python values: integers stay integers and missing
+values are None. Mappers run inside ``mapInArrow``, batch by batch. Reducers run after a shuffle by key
 and a sort by key and order: each task walks its sorted rows and feeds every group to the
 reducer as a lazy iterator, so a group is never held in memory at once, however large it is
 (Spark's sort spills to disk). Prefer built-in aggregations when the logic allows; these are
@@ -20,57 +21,48 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import batched, chain as chained, groupby
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _OUT_ROWS = 10_000  # output rows per Arrow batch handed back to Spark
 
 
-def _schema_names(schema: str | StructType, df: DataFrame) -> list[str]:
-    if isinstance(schema, StructType):
-        return schema.fieldNames()
-    return df.sparkSession.createDataFrame([], schema).columns
+def _arrow_schema(schema: str | StructType, df: DataFrame) -> pa.Schema:
+    if isinstance(schema, str):
+        schema = df.sparkSession.createDataFrame([], schema).schema
+    return to_arrow_schema(schema)
 
 
-def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]],
-                  schema: str | StructType) -> DataFrame:
-    """Apply the mapper ``fn(row_dict)`` to every row; each yielded tuple becomes a row of
-    ``schema``."""
-    names = _schema_names(schema, df)
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _OUT_ROWS):
+            yield from batch.slice(start, _OUT_ROWS).to_pylist()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list[tuple] = []
-        for batch in batches:
-            for row in batch.to_dict("records"):
-                out.extend(fn(row))
-                if len(out) >= _OUT_ROWS:
-                    yield pd.DataFrame(out, columns=names)
-                    out = []
-        if out:
-            yield pd.DataFrame(out, columns=names)
 
-    return df.mapInPandas(run, schema)
+def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of at most ``_OUT_ROWS`` rows."""
+    for part in batched(rows, _OUT_ROWS):
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*part), schema)]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
-def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_dict("records")
+def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]],
+                  schema: str | StructType) -> DataFrame:
+    """Apply the mapper ``fn(row_dict)`` to every row; each yielded tuple becomes a row of
+    ``schema``."""
+    out = _arrow_schema(schema, df)
+    return df.mapInArrow(
+        lambda batches: _batches(chained.from_iterable(map(fn, _rows(batches))), out), schema)
 
 
-def _grouped(fn: Callable, keys: list[str], names: list[str]) -> Callable:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list[tuple] = []
-        for key, group in groupby(_rows(batches), key=lambda r: tuple(r[k] for k in keys)):
-            for produced in fn(key, group):
-                out.append(produced)
-                if len(out) >= _OUT_ROWS:
-                    yield pd.DataFrame(out, columns=names)
-                    out = []
-        if out:
-            yield pd.DataFrame(out, columns=names)
+def _grouped(fn: Callable, keys: list[str], out: pa.Schema) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(_rows(batches), key=lambda r: tuple(r[k] for k in keys))
+        return _batches(chained.from_iterable(fn(key, group) for key, group in groups), out)
 
     return run
 
@@ -91,13 +83,12 @@ def reduce_groups(df: DataFrame, keys: Sequence[str],
     key then crosses the network once per task instead of once per row, which also takes
     the weight off a hot key's reducer.
     """
-    names = _schema_names(schema, df)
     keys = list(keys)
     if combiner is not None:
-        df = df.sortWithinPartitions(*keys).mapInPandas(
-            _grouped(combiner, keys, df.columns), df.schema)
+        df = df.sortWithinPartitions(*keys).mapInArrow(
+            _grouped(combiner, keys, _arrow_schema(df.schema, df)), df.schema)
     prepared = df.repartition(*keys).sortWithinPartitions(*keys, *order_by)
-    return prepared.mapInPandas(_grouped(fn, keys, names), schema)
+    return prepared.mapInArrow(_grouped(fn, keys, _arrow_schema(schema, df)), schema)
 
 
 def chain(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:

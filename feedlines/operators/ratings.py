@@ -8,10 +8,12 @@ and movie ids compare as text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlines.functions.aggregates import mean
+from feedlines.functions.aggregates import exact_sum, mean
 from feedlines.functions.ordering import ratio_key, top_rows
 
 HLL_LG_K = 14  # HLL sketch size: 2**14 slots, about 0.8% relative standard error.
@@ -41,7 +43,7 @@ def daily_rating_stats(records: DataFrame) -> DataFrame:
 
 def _daily_totals(records: DataFrame) -> DataFrame:
     return records.groupBy("date").agg(
-        F.count("*").alias("n_ratings"), F.sum("rating").alias("_sum"))
+        F.count("*").alias("n_ratings"), exact_sum("rating").alias("_sum"))
 
 
 def busiest_day(records: DataFrame) -> DataFrame:
@@ -74,9 +76,9 @@ def best_rated_day(records: DataFrame) -> DataFrame:
         "date", (F.col("_sum").cast("double") / F.col("n_ratings")).alias("avg_rating"))
 
 
-def _movie_scores(records: DataFrame) -> DataFrame:
+def _movie_scores(records: DataFrame, total: Callable[[str], Column] = F.sum) -> DataFrame:
     return records.groupBy("genre", "movie_id").agg(
-        F.sum("rating").alias("_sum"), F.count("*").alias("n_ratings"))
+        total("rating").alias("_sum"), F.count("*").alias("n_ratings"))
 
 
 def genre_extremes(records: DataFrame, score: str = "sum") -> DataFrame:
@@ -86,7 +88,7 @@ def genre_extremes(records: DataFrame, score: str = "sum") -> DataFrame:
     Pairs compare score first and then movie_id as text, so among equal scores the smaller
     id is the worst and the larger id the best. Means compare exactly.
     """
-    scores = _movie_scores(records)
+    scores = _movie_scores(records, F.sum if score == "sum" else exact_sum)
     if score == "sum":
         key, value = F.col("_sum"), F.col("_sum")
     elif score == "mean":

@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlines.functions.aggregates import exact_decimal_sum
+from feedlines.functions.aggregates import exact_price_total
 from feedlines.functions.ordering import top_rows
 from feedlines.functions.sequences import (
     DEFAULT_BLOCK_ROWS,
     never_falls,
     running_max_before,
-    seq_block,
+    seq_blocks,
 )
 
 STABLE_STATUS = "Estable o en crecimiento"  # label of a company whose price never falls
@@ -59,9 +59,9 @@ def stable_stocks(records: DataFrame, chronological: bool = False,
     first price is compared with 0, equal prices pass. Companies that fail give no row.
     """
     if chronological:
-        order, blocks = ["date", "seq"], [F.col("date"), seq_block("seq", block_rows)]
+        order, blocks = ["date", "seq"], [F.col("date"), *seq_blocks(records, block_rows)]
     else:
-        order, blocks = ["seq"], [seq_block("seq", block_rows)]
+        order, blocks = ["seq"], seq_blocks(records, block_rows)
     verdict = never_falls(records, ["company"], order, "price", blocks, start=0.0)
     return verdict.filter("ok").select("company", F.lit(STABLE_STATUS).alias("status"))
 
@@ -71,19 +71,18 @@ def daily_price_totals(records: DataFrame) -> DataFrame:
     return records.groupBy("date").agg(
         F.count("*").alias("n_quotes"),
         F.count_distinct("company").alias("n_companies"),
-        exact_decimal_sum("price").alias("_total"),
-    ).select("date", "n_quotes", "n_companies",
-             F.col("_total").cast("double").alias("total_price"))
+        exact_price_total("price").alias("_total"),
+    ).select("date", "n_quotes", "n_companies", F.col("_total.value").alias("total_price"))
 
 
 def lowest_total_days(records: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` dates with the smallest total of prices, earlier date first on ties."""
     totals = records.groupBy("date").agg(
-        exact_decimal_sum("price").alias("_total"), F.count("*").alias("n_quotes")
+        exact_price_total("price").alias("_total"), F.count("*").alias("n_quotes")
     )
     ranked = top_rows(totals, [F.col("_total").asc(), F.col("date").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "date",
-                         F.col("_total").cast("double").alias("total_price"), "n_quotes")
+                         F.col("_total.value").alias("total_price"), "n_quotes")
 
 
 def black_day(records: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def late_quotes(records: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> Dat
     not late.
     """
     seen = running_max_before(records.select("seq", "company", "date"), ["company"], ["seq"],
-                              "date", [seq_block("seq", block_rows)], "latest_seen_date")
+                              "date", seq_blocks(records, block_rows), "latest_seen_date")
     return seen.filter(F.col("latest_seen_date") > F.col("date")).select(
         "seq", "company", "date", "latest_seen_date")
 

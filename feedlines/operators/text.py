@@ -45,12 +45,10 @@ def word_count_normalized(lines: DataFrame) -> DataFrame:
     word that folds to an ASCII one joins its count. Python sees part of the vocabulary,
     never the occurrences.
     """
-    raw = word_count(lines)
     word = F.col("word")
-    ascii_words = raw.filter(is_ascii(word)).select(
-        normalize_ascii_word(word).alias("word"), "n")
-    other_words = raw.filter(~is_ascii(word)).select(normalize_words(word).alias("word"), "n")
-    folded = ascii_words.unionByName(other_words)
+    others = normalize_words(F.when(~is_ascii(word), word))
+    folded = word_count(lines).select(
+        F.coalesce(others, normalize_ascii_word(word)).alias("word"), "n")
     return (folded.filter(F.col("word") != "")
             .groupBy("word").agg(F.sum("n").alias("n")))
 

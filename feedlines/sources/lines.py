@@ -3,20 +3,17 @@
 A line table has the columns ``seq bigint`` (arrival position, unique, increasing in order of
 arrival), ``source string`` (the file the line came from) and ``line string`` (the text, kept
 byte for byte). Feeds stored as Parquet already have this shape; raw text files are turned
-into it by :func:`read_text_lines`.
+into it by :func:`read_text_lines`, where ``seq`` is a struct that sorts in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlines.session import join_path, scratch_path
-
-# Offsets are broadcast when there are at most this many file splits (about 200 bytes each).
-MAX_BROADCAST_SPLITS = 500_000
+from feedlines.session import join_path
 
 LINE_COLUMNS = ["seq", "source", "line"]
 
@@ -36,53 +33,24 @@ def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str],
                     recursive: bool = True) -> DataFrame:
-    """Scan text files into a line table.
+    """Scan text files into a line table, in one pass.
 
     Every line is kept: blank lines, repeats, leading and trailing blanks; lines end at
-    '\\n' only, so a carriage return stays inside its line. Files are taken in
-    path order (file names are expected to sort in order of arrival) and lines in file order;
-    ``seq`` numbers them 1, 2, ... across all files.
-
-    Spark's text source has no row index, so ``seq`` is built in two scans: the first counts
-    the lines of every file split (one small row per split), a window over those few rows
-    turns counts into offsets, and the second scan adds each line's position inside its split.
-    Nothing is sorted globally and no line passes through one task. The offsets are written
-    to the shared folder; when their row count is within :data:`MAX_BROADCAST_SPLITS` they
-    are broadcast, so the lines are never shuffled.
+    '\\n' only, so a carriage return stays inside its line. Files are taken in path order
+    (file names are expected to sort in order of arrival) and lines in file order. ``seq`` is a
+    line's place in that order: a struct of its file, the start of its file split and its number
+    within the task that reads the split. It sorts like a number and needs no count of the
+    lines before it.
     """
     reader = spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
     path_list = [paths] if isinstance(paths, str) else list(paths)
-    raw = (
-        reader.text(path_list)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("source"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-    )
-    split_key = ["source", "block_start"]
-    splits = raw.groupBy(*split_key).agg(
-        F.min("row_id").alias("first_row_id"), F.count("*").alias("n_lines")
-    )
-    ordered = Window.orderBy(*split_key).rowsBetween(Window.unboundedPreceding, -1)
-    offsets_path = scratch_path(spark, "text-offsets")
-    splits.withColumn(
-        "offset", F.coalesce(F.sum("n_lines").over(ordered), F.lit(0))
-    ).write.parquet(offsets_path)
-    offsets = spark.read.parquet(offsets_path)
-    if offsets.count() <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
-    return (
-        raw.join(offsets, split_key)
-        .select(
-            (F.col("offset") + F.col("row_id") - F.col("first_row_id") + 1).alias("seq"),
-            "source",
-            "line",
-        )
-    )
+    source = F.col("_metadata.file_path")
+    place = F.struct(source.alias("source"), F.col("_metadata.file_block_start").alias("block_start"),
+                     F.monotonically_increasing_id().alias("row_id"))
+    return reader.text(path_list).select(
+        place.alias("seq"), source.alias("source"), F.col("value").alias("line"))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:

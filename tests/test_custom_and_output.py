@@ -6,12 +6,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feedlines.operators import custom
+from feedlines.operators import custom, stocks, text
+from feedlines.operators.custom import flat_map_rows, reduce_groups
+from feedlines.operators.files import list_files_recursive
 from feedlines.plans import custom_jobs
 from feedlines.plans import queries as q
-from feedlines.sources.catalog import walk_trees
+from feedlines.sources.catalog import _list_remote, walk_trees
 from feedlines.sources.copy import copy_dataset
 from feedlines.sources.lines import read_text_lines
+from feedlines.sources.records import quote_records
 from tests.conftest import data_dir
 
 
@@ -74,8 +77,7 @@ def test_text_round_trip_and_copy(spark, scratch):
     copied = copy_dataset(spark, os.path.join(scratch, "src"), os.path.join(scratch, "dst"))
     assert sorted(r.line for r in copied.collect()) == sorted(texts)
     numbered = read_text_lines(spark, os.path.join(scratch, "src"))
-    rows = sorted((r.seq, r.line) for r in numbered.collect())
-    assert rows == list(enumerate(texts, start=1))
+    assert [r.line for r in sorted(numbered.collect(), key=lambda r: r.seq)] == texts
 
 
 def test_walk_lists_hidden_empty_and_nested_files(spark, scratch):
@@ -94,7 +96,7 @@ def test_walk_lists_hidden_empty_and_nested_files(spark, scratch):
         ("/sub/deep.txt", "file", 2, 4), ("/sub/a.txt", "file", 2, 5)])
 
 
-def test_line_numbers_survive_many_splits(spark, scratch):
+def test_line_order_survives_many_splits(spark, scratch):
     # Made-up lines of uneven length, so that split boundaries fall inside lines.
     texts = [("x" * (i % 37)) + f",{i}" for i in range(400)] + ["", "tail"]
     folder = os.path.join(scratch, "split")
@@ -110,8 +112,58 @@ def test_line_numbers_survive_many_splits(spark, scratch):
             spark.conf.set(k, "512")
         numbered = read_text_lines(spark, folder)
         assert numbered.rdd.getNumPartitions() > 10
-        rows = sorted((r.seq, r.line) for r in numbered.collect())
+        rows = [r.line for r in sorted(numbered.collect(), key=lambda r: r.seq)]
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    assert rows == list(enumerate(texts, start=1))
+    assert rows == texts
+
+
+def test_other_core_counts_lose_no_lines(spark, scratch):
+    # Made-up quotes of one company that never fall.
+    with open(os.path.join(scratch, "quotes.txt"), "w") as handle:
+        handle.writelines(f"ACME,{i},2020-01-01\n" for i in range(1, 200_001))
+    lines = read_text_lines(spark, os.path.join(scratch, "quotes.txt"))
+    stable = stocks.stable_stocks(quote_records(lines))
+    key = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        for cores in (2, 12):
+            spark.conf.set(key, cores)
+            assert lines.groupBy().agg(F.count("*")).first()[0] == 200_000
+            assert [r.company for r in stable.collect()] == ["ACME"]
+    finally:
+        spark.conf.unset(key)
+
+
+def test_word_count_reads_text_once(spark, scratch, capsys):
+    with open(os.path.join(scratch, "a.txt"), "w") as handle:
+        handle.write("a b a\n")
+    text.word_count(read_text_lines(spark, os.path.join(scratch, "a.txt"))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1 and "Join" not in plan
+
+
+def test_user_code_gets_integers_and_none(spark):
+    rows = spark.createDataFrame([(1, 9007199254740993), (1, None)], "k long, v long")
+    seen = flat_map_rows(rows, lambda r: [(repr(r["v"]), r["v"])], "text string, v long")
+    assert sorted(map(tuple, seen.collect()), key=str) == [("9007199254740993", 9007199254740993), ("None", None)]
+    grouped = reduce_groups(rows, ["k"], lambda key, group: [(repr(sorted(map(str, (r["v"] for r in group)))),)],
+                            "text string")
+    assert [r.text for r in grouped.collect()] == ["['9007199254740993', 'None']"]
+
+
+def test_second_walk_and_names_with_percent_signs(spark, scratch):
+    first, second = os.path.join(scratch, "one"), os.path.join(scratch, "two")
+    os.makedirs(os.path.join(first, "a", "b", "c"))
+    os.makedirs(os.path.join(second, "with space"))
+    os.makedirs(os.path.join(second, "x%20y"))
+    for folder in ("with space", "x%20y"):
+        with open(os.path.join(second, folder, "f.txt"), "w") as handle:
+            handle.write("x")
+    walk_trees(spark, [first], os.path.join(scratch, "catalog"))
+    catalog = walk_trees(spark, [second], os.path.join(scratch, "catalog"))
+    files = list_files_recursive(catalog).collect()
+    assert sorted(r.path[len(second):] for r in files) == ["/with space/f.txt", "/x%20y/f.txt"]
+    assert all(r.modified_at is not None for r in files) and catalog.count() == 4
+    for folder in ("with space", "x%20y"):  # as on a remote store
+        assert [e[:3] for e in _list_remote(f"file://{second}/{folder}")] == [("f.txt", "file", 1)]
