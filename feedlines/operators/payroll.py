@@ -139,3 +139,32 @@ def sector_salary_trend(records: DataFrame) -> DataFrame:
         change.alias("change"),
         F.when(prev_avg != 0, change / prev_avg).alias("pct_change"),
     )
+
+
+def implausible_salaries(records: DataFrame, factor: int = 10) -> DataFrame:
+    """Records whose salary is probably mistyped, with the employee's median salary.
+
+    That is a salary of 0 or less, or one over ``factor`` times (or under a ``factor``-th of) the
+    median of all of the employee's records, where the median is above 0.
+    """
+    medians = records.groupBy("employee_id").agg(F.median("salary").alias("median_salary"))
+    salary, median = F.col("salary"), F.col("median_salary")
+    far = (median > 0) & ((salary > factor * median) | (salary * F.lit(float(factor)) < median))
+    return records.join(medians, "employee_id").filter((salary <= 0) | far).select(
+        "seq", "employee_id", "sector", "salary", "year", "median_salary")
+
+
+def employee_sector_moves(records: DataFrame) -> DataFrame:
+    """Steps of employees from one year's sector to the next year's, with the pay in both.
+
+    Only years of four digits count. A year's sector is that of its last record to arrive, and its
+    pay the mean over all its records. Staying in a sector is a step too.
+    """
+    years = records.filter(F.col("year").rlike(r"^[0-9]{4}\z")).groupBy("employee_id", "year").agg(
+        F.max_by("sector", "seq").alias("from_sector"), mean("salary").alias("_before"))
+    career = Window.partitionBy("employee_id").orderBy("year")
+    steps = years.withColumns({"to_sector": F.lead("from_sector").over(career),
+                               "_after": F.lead("_before").over(career)})
+    return steps.filter(F.col("_after").isNotNull()).groupBy("from_sector", "to_sector").agg(
+        F.count("*").alias("n_steps"), F.count_distinct("employee_id").alias("n_employees"),
+        F.avg("_before").alias("avg_pay_before"), F.avg("_after").alias("avg_pay_after"))

@@ -248,3 +248,24 @@ def approx_price_quantiles_by_company(records: DataFrame) -> DataFrame:
     return records.groupBy("company").agg(F.count("*").alias("n_quotes"), q.alias("_q")).select(
         "company", "n_quotes",
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
+
+
+def market_index(records: DataFrame) -> DataFrame:
+    """A daily index in which every company weighs the same: date, n_companies, mean_ratio,
+    index_level.
+
+    A company takes part on a date when its close there and its previous close are finite and
+    above 0. ``mean_ratio`` is the geometric mean of close / previous close, and the level is 100
+    times the product of all mean ratios so far.
+    """
+    before = F.lag("close").over(_by_date())
+    steps = daily_closes(records).withColumn("_before", before)
+    for close in ("close", "_before"):
+        steps = steps.filter((F.col(close) > 0) & (F.col(close) < float("inf")))
+    days = steps.groupBy("date").agg(
+        F.count("*").alias("n_companies"),
+        F.avg(F.ln("close") - F.ln("_before")).alias("_growth"))
+    # One row per calendar date is left, which a single task can hold.
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("date", "n_companies", F.exp("_growth").alias("mean_ratio"),
+                       (100 * F.exp(F.sum("_growth").over(so_far))).alias("index_level"))

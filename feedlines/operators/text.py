@@ -45,12 +45,32 @@ def word_count_normalized(lines: DataFrame) -> DataFrame:
     word that folds to an ASCII one joins its count. Python sees part of the vocabulary,
     never the occurrences.
     """
+    return _fold_words(word_count(lines))
+
+
+def _fold_words(counts: DataFrame) -> DataFrame:
+    """Counts of normalised words from counts of written ones; other columns are kept as keys."""
+    keys = [c for c in counts.columns if c not in ("word", "n")]
     word = F.col("word")
     others = normalize_words(F.when(~is_ascii(word), word))
-    folded = word_count(lines).select(
-        F.coalesce(others, normalize_ascii_word(word)).alias("word"), "n")
+    folded = counts.select(*keys, F.coalesce(others, normalize_ascii_word(word)).alias("word"), "n")
     return (folded.filter(F.col("word") != "")
-            .groupBy("word").agg(F.sum("n").alias("n")))
+            .groupBy(*keys, "word").agg(F.sum("n").alias("n")))
+
+
+def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each source document apart: source, rank, word, n, score.
+
+    The score is n * ln(documents / documents with the word), rounded to 9 places; equal scores
+    go by code-point order of the word. Words are normalised as in :func:`word_count_normalized`.
+    """
+    counts = _fold_words(word_count_by_source(lines))
+    spread = counts.groupBy("word").agg(F.count("*").alias("_holders"))
+    documents = counts.agg(F.count_distinct("source")).scalar()
+    score = F.round(F.col("n") * F.ln(documents / F.col("_holders")), 9)
+    ranked = top_rows(counts.join(spread, "word").withColumn("score", score),
+                      [F.col("score").desc(), F.col("word").asc()], k, partition_by=["source"])
+    return ranked.select("source", F.col("rank").cast("int"), "word", "n", "score")
 
 
 def top_words(lines: DataFrame, k: int = 20) -> DataFrame:

@@ -8,11 +8,14 @@ named ``<table>.parquet``: ``salary_lines``, ``quote_lines``, ``rating_lines`` a
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlines.operators import files, model, payroll, quality, ratings, stocks, text
+from feedlines.operators import files, latency, model, payroll, quality, ratings, stocks, text
 from feedlines.sources import lines as line_tables
-from feedlines.session import scratch_path
+from feedlines.session import join_path, scratch_path
 from feedlines.sources import records as rec
 from feedlines.sources.sinks import write_key_value
 
@@ -355,3 +358,51 @@ def directory_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_extension_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.file_extension_summary(_entries(spark, tables_dir))
+
+
+def market_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily index of the whole market, every company weighing the same."""
+    return stocks.market_index(quotes(spark, tables_dir))
+
+
+def implausible_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payroll records far from the employee's own median."""
+    return payroll.implausible_salaries(salaries(spark, tables_dir))
+
+
+def employee_sector_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees' steps between sectors from year to year."""
+    return payroll.employee_sector_moves(salaries(spark, tables_dir))
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each document apart."""
+    return text.document_keywords(_text(spark, tables_dir))
+
+
+def request_latency_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long callers wait for a reply, per method."""
+    replies = line_tables.read_table(spark, tables_dir, "lookup_replies")
+    return latency.request_latency_by_method(_requests(spark, tables_dir), replies)
+
+
+def load_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record tables and rejected lines of all feeds in the shared folder, and their counts."""
+    return rec.load_feed_records(_feeds(spark, tables_dir), scratch_path(spark, "feed_records"))
+
+
+def run_all_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen classic jobs in one run: each result row as JSON under its job's name.
+
+    Every job's result is also written to a table of its own in the shared folder.
+    """
+    output, results = scratch_path(spark, "all_jobs"), []
+    for job in (avg_salary_by_sector, avg_salary_by_employee, sector_count_by_employee,
+                price_extreme_dates, stable_stocks, black_day, user_rating_stats, busiest_day,
+                quietest_day, movie_rating_stats, worst_rated_day, best_rated_day, genre_extremes):
+        result = job(spark, tables_dir)
+        result.write.parquet(join_path(output, job.__name__))
+        stored = spark.read.schema(result.schema).parquet(join_path(output, job.__name__))
+        row = F.to_json(F.struct(*stored.columns), {"ignoreNullFields": "false"})
+        results.append(stored.select(F.lit(job.__name__).alias("job"), row.alias("result")))
+    return reduce(DataFrame.unionByName, results)

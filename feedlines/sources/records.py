@@ -21,21 +21,20 @@ aside, so the common path evaluates each rule once per line.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlines.functions.rules import decimal_value, integer_value, is_calendar_date
+from feedlines.session import join_path
 
 SALARY_COLUMNS = ["seq", "employee_id", "sector", "salary", "year"]
 QUOTE_COLUMNS = ["seq", "company", "price", "date"]
 RATING_COLUMNS = ["seq", "user_id", "movie_id", "rating", "genre", "date"]
 REJECT_COLUMNS = ["seq", "source", "line", "reason"]
 
-def field_count(line: Column) -> Column:
-    """Number of ','-separated fields (a blank line has one)."""
-    return F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1
-
-
 def has_fields(line: Column, n: int) -> Column:
     """True when the line has at least ``n`` fields, i.e. at least ``n - 1`` commas.
 
@@ -134,10 +133,6 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    return parsed.filter(F.col("reason").isNull()).select(*columns)
-
-
 def _salary_valid(line: Column) -> Column:
     return has_fields(line, 3) & integer_value(field(line, 3)).isNotNull()
 
@@ -152,11 +147,6 @@ def _rating_valid(line: Column) -> Column:
             & is_calendar_date(field(line, -1)))
 
 
-def rejects(parsed: DataFrame) -> DataFrame:
-    """The lines that are not records, with seq, source, line and reason."""
-    return parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-
-
 def salary_records(lines: DataFrame) -> DataFrame:
     """Typed salary records: seq, employee_id, sector, salary, year.
 
@@ -222,8 +212,38 @@ def rejected_lines(feed: str, lines: DataFrame) -> DataFrame:
     return parsed.select(*REJECT_COLUMNS)
 
 
-def write_records(parsed: DataFrame, columns: list[str], records_path: str,
-                  rejects_path: str, mode: str = "overwrite") -> None:
-    """Write the records table and the quarantined lines of one parsed feed as Parquet."""
-    _records(parsed, columns).write.mode(mode).parquet(records_path)
-    rejects(parsed).write.mode(mode).parquet(rejects_path)
+def _append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose keys the table at ``path`` lacks, and return the whole table."""
+    spark = rows.sparkSession
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    else:
+        rows = rows.join(stored.select(*keys), keys, "left_anti")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def load_feed_records(feeds: dict[str, DataFrame], output: str) -> DataFrame:
+    """Store every line of the feeds once, as a record or as a rejected line, and count both.
+
+    Records go to ``<output>/<feed>_records`` (with seq and source) and rejected lines of all feeds
+    to ``<output>/rejected_lines``. Lines that are stored already are left as they are, so a run
+    can be repeated. Returns a row per feed and source: n_lines, n_records and n_rejected.
+    """
+    counted, refused = [], []
+    for feed, lines in feeds.items():
+        parsed = PARSERS[feed](lines)
+        name = F.lit(feed).alias("feed")
+        records = _append_new(parsed.filter(F.col("reason").isNull()).drop("line", "reason"),
+                              join_path(output, f"{feed}_records"), ["seq"])
+        refused.append(rejected_lines(feed, lines).select(name, *REJECT_COLUMNS))
+        counted += [lines.select(name, "source", F.lit("n_lines").alias("kind")),
+                    records.select(name, "source", F.lit("n_records").alias("kind"))]
+    stored = _append_new(reduce(DataFrame.unionByName, refused), join_path(output, "rejected_lines"),
+                         ["feed", "seq"])
+    counted.append(stored.select("feed", "source", F.lit("n_rejected").alias("kind")))
+    return reduce(DataFrame.unionByName, counted).groupBy("feed", "source").agg(
+        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("n_lines", "n_records", "n_rejected")))

@@ -49,7 +49,7 @@ def test_has_fields_matches_field_count(spark, n):
     lines = spark.createDataFrame([(t,) for t in EDGE_LINES], "line string")
     got = lines.select(
         rec.has_fields(F.col("line"), n).alias("a"),
-        (rec.field_count(F.col("line")) >= n).alias("b")).collect()
+        (F.size(F.split("line", ",", -1)) >= n).alias("b")).collect()
     assert all(r.a == r.b for r in got)
 
 
