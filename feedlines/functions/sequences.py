@@ -24,13 +24,13 @@ def seq_blocks(df: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> list[Colu
     return [F.floor(F.col("seq") / F.lit(block_rows)).cast("long")]
 
 
-def never_falls(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                blocks: Sequence[Column], start: float = 0.0) -> DataFrame:
-    """Per key group, whether ``value`` never decreases along ``order``.
+def block_trends(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                 blocks: Sequence[Column]) -> DataFrame:
+    """One row per key group and block: whether ``value`` never decreases inside the block along
+    ``order``, and its first and last value there.
 
-    The first value is compared with ``start``. ``blocks`` are columns whose values cut each
-    group into ranges that are contiguous in ``order`` and sort in the same direction.
-    Returns ``keys`` and ``ok``.
+    ``blocks`` are columns whose values cut each group into ranges that are contiguous in
+    ``order`` and sort in the same direction. They come out as _block0, _block1, ...
     """
     block_names = [f"_block{i}" for i in range(len(blocks))]
     staged = df.select(*keys, *order, value,
@@ -44,25 +44,44 @@ def never_falls(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
         F.first(value).over(whole_block).alias("first_value"),
         F.last(value).over(whole_block).alias("last_value"),
     )
-    per_block = scanned.groupBy(*keys, *block_names).agg(
+    return scanned.groupBy(*keys, *block_names).agg(
         F.bool_and("step_ok").alias("inner_ok"),
         F.first("first_value").alias("first_value"),
         F.first("last_value").alias("last_value"),
     )
+
+
+def join_trends(trends: DataFrame, keys: Sequence[str], block_names: Sequence[str],
+                start: float = 0.0) -> DataFrame:
+    """Per key group, whether the value never decreases within and between its blocks.
+
+    ``trends`` are rows of :func:`block_trends`; the first value is compared with ``start``.
+    Returns ``keys`` and ``ok``.
+    """
     across = Window.partitionBy(*keys).orderBy(*block_names)
     before = F.coalesce(F.lag("last_value").over(across), F.lit(start))
     return (
-        per_block.select(*keys, (F.col("inner_ok") & (F.col("first_value") >= before)).alias("ok"))
+        trends.select(*keys, (F.col("inner_ok") & (F.col("first_value") >= before)).alias("ok"))
         .groupBy(*keys)
         .agg(F.bool_and("ok").alias("ok"))
     )
 
 
+def never_falls(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                blocks: Sequence[Column], start: float = 0.0) -> DataFrame:
+    """Per key group, whether ``value`` never decreases along ``order``: ``keys`` and ``ok``.
+
+    The first value is compared with ``start``; blocks as in :func:`block_trends`.
+    """
+    trends = block_trends(df, keys, order, value, blocks)
+    return join_trends(trends, keys, [f"_block{i}" for i in range(len(blocks))], start)
+
+
 def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                        blocks: Sequence[Column], out: str) -> DataFrame:
     """Add ``out``: the largest ``value`` among earlier rows of the same key group in ``order``.
 
-    NULL for the first row of a group. Blocks as in :func:`never_falls`; the block summaries
+    NULL for the first row of a group. Blocks as in :func:`block_trends`; the block summaries
     (one row per block) are joined back on the block key, which the big side is already
     partitioned by.
     """

@@ -1,26 +1,24 @@
 """Streaming word counts, daily rating counts, stable stocks and price extremes.
 
 Each job consumes a landing folder of line-table files (see :mod:`feedlines.streaming.tables`),
-keeps its running result in Spark's checkpointed state, and upserts the keys each
-micro-batch changed into an output table. Results do not depend on batch sizes, and a job
+keeps its running result in Spark's checkpointed state or in a summary of each micro-batch, and
+writes what each micro-batch changed into an output table. Results do not depend on batch sizes, and a job
 stopped at any point resumes from its checkpoint without counting anything twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from feedlines.functions.sequences import block_trends, join_trends, seq_blocks
 from feedlines.operators import stocks
 from feedlines.operators.text import words
 from feedlines.session import join_path
 from feedlines.sources import records as rec
 from feedlines.streaming.tables import (
     line_stream,
+    read_batches,
     read_upserts,
     run_until_caught_up,
     upsert_batch,
@@ -82,46 +80,31 @@ def streaming_price_extremes(spark: SparkSession, landing: str, work: str,
                         "company string, min_date string, max_date string")
 
 
-_TREND_STATE = "last_price double, last_seq long, failed boolean"
-_TREND_OUTPUT = "company string, ok boolean"
-
-
-def _follow_trend(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one company's trend over this micro-batch's quotes, in seq order."""
-    if state.exists:
-        last_price, last_seq, failed = state.get
-    else:
-        last_price, last_seq, failed = 0.0, None, False
-    frame = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-    if len(frame):
-        prices = frame["price"].to_numpy()
-        previous = [last_price, *prices[:-1]]
-        if not failed and bool((prices < previous).any()):
-            failed = True
-        last_price, last_seq = float(prices[-1]), int(frame["seq"].iloc[-1])
-    state.update((last_price, last_seq, failed))
-    yield pd.DataFrame({"company": [key[0]], "ok": [not failed]})
+_TRENDS = ("company string, _block0 bigint, inner_ok boolean, first_value double, "
+           "last_value double, batch bigint")
 
 
 def streaming_stable_stocks(spark: SparkSession, landing: str, work: str,
                             files_per_batch: int | None = None) -> DataFrame:
     """Companies whose quotes, in arrival order, never fall (the first compared with 0).
 
-    Per company the state keeps the last price and whether a price ever fell; a company that
-    failed never qualifies again. Quotes must land in seq order. Rejected lines are set
-    aside in ``<work>/rejects`` once each.
+    Each micro-batch writes one summary per company and block of seq: the first and last price,
+    and whether a price fell in between. Reading puts the summaries together in order, so no
+    task holds a company's quotes and no state is kept. Quotes must land in seq order. Rejected
+    lines are set aside in ``<work>/rejects`` once each.
     """
     checkpoint, table, rejects_dir = _paths(work)
     lines = line_stream(spark, landing, files_per_batch)
-    trend = (rec.quote_records(lines).select("company", "seq", "price")
-             .groupBy("company")
-             .applyInPandasWithState(_follow_trend, _TREND_OUTPUT, _TREND_STATE, "update",
-                                     GroupStateTimeout.NoTimeout))
-    run_until_caught_up(trend, checkpoint, lambda b, i: upsert_batch(b, i, table))
+
+    def summarise(batch: DataFrame, batch_id: int) -> None:
+        trends = block_trends(batch, ["company"], ["seq"], "price", seq_blocks(batch))
+        upsert_batch(trends, batch_id, table)
+
+    run_until_caught_up(rec.quote_records(lines), checkpoint, summarise, output_mode="append")
     rejected = rec.rejected_lines("quote", line_stream(spark, landing, files_per_batch))
     run_until_caught_up(rejected, join_path(work, "rejects-checkpoint"),
                         output_mode="append", sink=rejects_dir)
-    verdict = read_upserts(spark, table, ["company"], _TREND_OUTPUT)
+    trends = read_batches(spark, table, _TRENDS)
+    verdict = join_trends(trends, ["company"], ["batch", "_block0"])
     return verdict.filter("ok").select("company",
                                        F.lit(stocks.STABLE_STATUS).alias("status"))

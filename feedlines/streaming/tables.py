@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,15 +36,20 @@ def upsert_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     batch.write.mode("overwrite").parquet(join_path(table, f"batch={batch_id}"))
 
 
-def read_upserts(spark: SparkSession, table: str, keys: Sequence[str],
-                 schema: str | None = None) -> DataFrame:
-    """The current rows of an upsert table: for each key, the row of the latest batch."""
+def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """All rows that micro-batches wrote, with their ``batch``; none if nothing was written yet."""
     try:
-        versions = spark.read.parquet(table)
-    except Exception as missing:  # nothing has been written yet
-        if schema is None or "PATH_NOT_FOUND" not in str(missing):
+        return spark.read.parquet(table)
+    except AnalysisException as missing:
+        if schema is None or missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def read_upserts(spark: SparkSession, table: str, keys: Sequence[str],
+                 schema: str | None = None) -> DataFrame:
+    """The current rows of an upsert table: for each key, the row of the latest batch."""
+    versions = read_batches(spark, table, f"{schema}, batch int" if schema else None)
     # One aggregate keeps the row of the highest batch per key: each task reduces its
     # versions before the shuffle, and there is no join back to the versions.
     columns = [c for c in versions.columns if c != "batch"]
