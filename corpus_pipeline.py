@@ -18,10 +18,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once if its row repeats."""
+    """The document with the smallest id of each near-duplicate group, once if its row repeats.
+
+    Documents without an id stay, once for each different text.
+    """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    others = groups.where("doc_id != component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,11 +35,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix uses it: not at all, or one to three times."""
-    uses = mixing.mix_sources(docs, mixing.cycled_weights).where("uses > 0").select("doc_id", "uses")
-    copies = docs.join(uses, "doc_id").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("uses").cast("int"))).alias("_copy"))
-    return copies.drop("_copy")
+    """Each document as often as the mix uses it: not at all, or one to three times.
+
+    Rows that repeat an id, or have none, are used equally often.
+    """
+    uses = mixing.mix_sources(docs, mixing.cycled_weights).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.max("uses").cast("int").alias("_uses")).where("_uses > 0")
+    return docs.join(uses, F.col("doc_id").eqNullSafe(F.col("_id"))).select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("_uses"))).alias("_copy")).drop("_copy")
 
 
 def shuffle_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -157,10 +157,11 @@ def mix_sources(docs: DataFrame, weights: Callable[[Sequence[Source]], Sequence[
     running = Window.partitionBy("group").orderBy("slice")
     slices = rows.groupBy("group", "slice").agg(F.sum("size").alias("words")).withColumn(
         "upto", F.sum("words").over(running))
-    ends = slices.join(plan, "group").where("upto > more").groupBy("group").agg(
+    # One row for each set of sources, all of which came to Spark's driver above.
+    ends = slices.join(F.broadcast(plan), "group").where("upto > more").groupBy("group").agg(
         F.min_by(F.struct("slice", (F.col("upto") - F.col("words")).alias("before")), "slice").alias("end"))
     plan = plan.join(ends, "group", "left")
-    rows = rows.join(plan, "group")
+    rows = rows.join(F.broadcast(plan), "group")
     in_last = F.coalesce(F.col("slice") == F.col("end.slice"), F.lit(False))
     upto = F.col("end.before") + F.sum("size").over(
         Window.partitionBy("group").orderBy("order", "id", "size").rowsBetween(

@@ -1,6 +1,6 @@
 """Shuffling a corpus into shards in two passes, as for data that fits no machine's memory.
 
-The first pass scatters documents into buckets by seeded hashes of their ids. A bucket is small
+The first pass scatters documents into buckets by seeded hashes. A bucket is small
 enough for one task's memory. The second pass shuffles each bucket (Fisher-Yates) and lays the
 buckets of a shard end to end.
 """
@@ -43,23 +43,22 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, id_column:
                         text_column: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """All rows and columns of ``docs`` with their ``shard`` and ``slot`` (0, 1, ... in the shard).
 
-    Columns of these two names are replaced. Rows that repeat an id share its shard and bucket.
-    Rows with a null id count as one such id. The same rows, seed and sizes give the same slots,
+    Columns of these two names are replaced. Rows that repeat an id share its shard, and its
+    bucket if their texts are equal too. Rows with a null id count as one such id. The same rows, seed and sizes give the same slots,
     except that rows equal in both id and text may trade places.
     """
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text_column), F.lit(0)) + 8)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
     placed = docs.drop("shard", "slot").withColumns({
         "shard": shard_of(id_column, shards, seed),
-        "_bucket": F.pmod(F.xxhash64(id_column, F.lit(seed), F.lit("bucket")),
-                          F.lit(buckets)).cast("int")})
+        "_order": F.xxhash64(id_column, text_column)}).withColumn(
+        "_bucket", F.pmod(F.xxhash64("_order", F.lit(seed)), F.lit(buckets)).cast("int"))
     sizes = placed.groupBy("shard", "_bucket").agg(F.count("*").alias("_rows"))
     before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     first = sizes.select("shard", "_bucket",
                          F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("slot"))
-    rows = placed.withColumn("_order", F.xxhash64(id_column, text_column)).join(
-        first, ["shard", "_bucket"])
+    rows = placed.join(first, ["shard", "_bucket"])
     schema = rows.drop("_bucket", "_order").schema
     return rows.groupBy("shard", "_bucket").applyInArrow(lambda b: _shuffle(b, seed), schema)
 
