@@ -234,3 +234,26 @@ def rating_cohort_activity(records: DataFrame) -> DataFrame:
             "months_since"),
         "n_users", "n_ratings",
     )
+
+
+def movies_rated_together(records: DataFrame, percent: int = 1) -> DataFrame:
+    """Pairs of movies that at least ``percent`` of all users have both rated.
+
+    Columns: movie_a, movie_b (in code-point order), n_both, n_a, n_b (users who rated both and
+    each) and lift, which is above 1 where the movies share more users than chance would give.
+
+    A movie that too few users rated can't be in a pair, so such movies leave before any are
+    paired. At most 100 / ``percent`` times the movies that a user rates on average are left.
+    """
+    rated = records.select("user_id", "movie_id").distinct()
+    n_users = rated.agg(F.count_distinct("user_id")).scalar()
+    movies = rated.groupBy("movie_id").agg(F.count("*").alias("n")).where(
+        100 * F.col("n") >= percent * n_users)
+    known = rated.join(movies, "movie_id")
+    one = known.select("user_id", F.col("movie_id").alias("movie_a"), F.col("n").alias("n_a"))
+    other = known.select("user_id", F.col("movie_id").alias("movie_b"), F.col("n").alias("n_b"))
+    pairs = one.join(other, "user_id").where("movie_a < movie_b").groupBy(
+        "movie_a", "movie_b", "n_a", "n_b").agg(F.count("*").alias("n_both"))
+    return pairs.where(100 * F.col("n_both") >= percent * n_users).select(
+        "movie_a", "movie_b", "n_both", "n_a", "n_b",
+        (F.col("n_both").cast("double") * n_users / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))

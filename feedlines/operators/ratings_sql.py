@@ -116,3 +116,17 @@ SELECT cohort_month, month,
             AS INTEGER) AS months_since,
        CAST(count(*) AS BIGINT) AS n_users, CAST(sum(n) AS BIGINT) AS n_ratings
 FROM tagged GROUP BY cohort_month, month"""
+
+
+MOVIES_RATED_TOGETHER = _W + """,
+rated AS (SELECT DISTINCT user_id, movie_id FROM rating_records),
+users AS (SELECT count(DISTINCT user_id) AS n_users FROM rated),
+movies AS (SELECT movie_id, count(*) AS n FROM rated GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS n_both
+  FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.movie_id < b.movie_id GROUP BY 1, 2
+)
+SELECT movie_a, movie_b, n_both, a.n AS n_a, b.n AS n_b,
+       CAST(n_both * n_users AS DOUBLE) / (a.n * b.n) AS lift
+FROM pairs JOIN movies a ON a.movie_id = movie_a JOIN movies b ON b.movie_id = movie_b, users
+WHERE 100 * n_both >= n_users"""

@@ -295,6 +295,11 @@ def rating_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.rating_cohort_activity(ratings_of(spark, tables_dir))
 
 
+def movies_rated_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of movies that at least one user in a hundred has rated both."""
+    return ratings.movies_rated_together(ratings_of(spark, tables_dir))
+
+
 def rating_prediction_model(spark: SparkSession, tables_dir: str,
                             model_dir: str | None = None) -> DataFrame:
     """Fit the bias model on records whose seq is not a multiple of 10, save it, and

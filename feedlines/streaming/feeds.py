@@ -36,7 +36,7 @@ def streaming_word_count(spark: SparkSession, landing: str, work: str,
     checkpoint, table, _ = _paths(work)
     counts = words(line_stream(spark, landing, files_per_batch)).groupBy("word").agg(
         F.count("*").alias("n"))
-    run_until_caught_up(counts, checkpoint, lambda b, i: upsert_batch(b, i, table))
+    run_until_caught_up(counts, checkpoint, lambda b, i: upsert_batch(b, i, table, ["word"]))
     return read_upserts(spark, table, ["word"], "word string, n bigint")
 
 
@@ -50,7 +50,7 @@ def streaming_daily_rating_counts(spark: SparkSession, landing: str, work: str,
     records = rec.rating_records(line_stream(spark, landing, files_per_batch))
     totals = records.groupBy("date").agg(F.count("*").alias("n_ratings"),
                                          F.sum("rating").alias("rating_sum"))
-    run_until_caught_up(totals, checkpoint, lambda b, i: upsert_batch(b, i, table))
+    run_until_caught_up(totals, checkpoint, lambda b, i: upsert_batch(b, i, table, ["date"]))
     current = read_upserts(spark, table, ["date"],
                            "date string, n_ratings bigint, rating_sum bigint")
     return current.select("date", "n_ratings",
@@ -75,7 +75,7 @@ def streaming_price_extremes(spark: SparkSession, landing: str, work: str,
         .alias("high"),
     ).select("company", F.coalesce(F.col("low.date"), F.lit("")).alias("min_date"),
              F.coalesce(F.col("high.date"), F.lit("")).alias("max_date"))
-    run_until_caught_up(extremes, checkpoint, lambda b, i: upsert_batch(b, i, table))
+    run_until_caught_up(extremes, checkpoint, lambda b, i: upsert_batch(b, i, table, ["company"]))
     return read_upserts(spark, table, ["company"],
                         "company string, min_date string, max_date string")
 

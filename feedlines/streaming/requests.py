@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 
 from feedlines.operators import files
 from feedlines.session import join_path
-from feedlines.streaming.tables import read_upserts, run_until_caught_up, upsert_batch
+from feedlines.streaming.tables import (
+    line_stream,
+    read_upserts,
+    run_until_caught_up,
+    upsert_batch,
+)
 
 REQUEST_SCHEMA = ("request_id bigint, received_at timestamp, method string, root string, "
                   "name string, correlation_id string")
 ANSWER_SCHEMA = ("request_id bigint, correlation_id string, method string, status string, "
                  "files array<string>")
 SERVED_METHODS = ["get_file", "list_files"]
+REPLY_SCHEMA = "reply_id bigint, replied_at timestamp, correlation_id string"
+_CALL = "struct<request_id:bigint,method:string,root:string,received_at:timestamp>"
+_CALLS = f"correlation_id string, answered boolean, requests array<{_CALL}>"
 
 
 def request_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None):
@@ -72,7 +80,7 @@ def answer_file_requests_stream(spark: SparkSession, landing: str, entries: Data
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         served = batch.filter(F.col("method").isin(SERVED_METHODS))
-        upsert_batch(answer_requests(served, entries), batch_id, answers_dir)
+        upsert_batch(answer_requests(served, entries), batch_id, answers_dir, ["request_id"])
         other = batch.filter(~F.col("method").isin(SERVED_METHODS) | F.col("method").isNull())
         upsert_batch(other, batch_id, unknown_dir)
         batch.unpersist()
@@ -100,6 +108,36 @@ def request_counts_per_minute(spark: SparkSession, landing: str, work: str,
         F.count("*").alias("n_requests")).select(
         F.col("w.start").alias("window_start"), "method", "n_requests")
     run_until_caught_up(counts, join_path(work, "checkpoint"),
-                        lambda b, i: upsert_batch(b, i, table))
+                        lambda b, i: upsert_batch(b, i, table, ["window_start", "method"]))
     return read_upserts(spark, table, ["window_start", "method"],
                         "window_start timestamp, method string, n_requests bigint")
+
+
+def unanswered_requests_stream(spark: SparkSession, requests: str, replies: str, work: str,
+                               files_per_batch: int | None = None) -> DataFrame:
+    """Requests that no reply answers so far, while both logs stream in.
+
+    ``requests`` and ``replies`` are landing folders. A reply answers the request with its
+    correlation_id, whichever of the two lands first, and withdraws it from the result.
+    Requests and replies meet in checkpointed state, one row for each correlation_id; it is
+    never dropped, for a reply may come at any time. Returns a row per distinct request.
+    """
+    table = join_path(work, "calls")
+    asked = request_stream(spark, requests, files_per_batch).select(
+        "correlation_id", F.struct("request_id", "method", "root", "received_at").alias("request"))
+    replied = line_stream(spark, replies, files_per_batch, REPLY_SCHEMA).select(
+        "correlation_id", F.lit(None).cast(_CALL).alias("request"))
+    calls = asked.unionByName(replied).groupBy("correlation_id").agg(
+        F.bool_or(F.col("request").isNull()).alias("answered"),
+        F.collect_set("request").alias("requests"))
+    run_until_caught_up(calls, join_path(work, "checkpoint"),
+                        lambda b, i: upsert_batch(b, i, table, ["correlation_id"]))
+    waiting = read_upserts(spark, table, ["correlation_id"], _CALLS).where("NOT answered")
+    return waiting.select("correlation_id", F.explode("requests").alias("r")).select(
+        "r.request_id", "correlation_id", "r.method", "r.root", "r.received_at")
+
+
+def replies_without_request(spark: SparkSession, work: str) -> DataFrame:
+    """The correlation_ids of replies that match no request, from the same run's folder."""
+    calls = read_upserts(spark, join_path(work, "calls"), ["correlation_id"], _CALLS)
+    return calls.where("answered AND size(requests) = 0").select("correlation_id")

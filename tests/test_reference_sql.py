@@ -66,6 +66,7 @@ CASES = {
     "user_activity_span": (q.user_activity_span, ratings_sql.USER_ACTIVITY_SPAN),
     "monthly_genre_trend": (q.monthly_genre_trend, ratings_sql.MONTHLY_GENRE_TREND),
     "genre_share_by_month": (q.genre_share_by_month, ratings_sql.GENRE_SHARE_BY_MONTH),
+    "movies_rated_together": (q.movies_rated_together, ratings_sql.MOVIES_RATED_TOGETHER),
     "sector_salary_trend": (q.sector_salary_trend, payroll_sql.SECTOR_SALARY_TREND),
     "quote_gaps": (q.quote_gaps, stocks_sql.QUOTE_GAPS),
     "price_volatility_by_company": (q.price_volatility_by_company,

@@ -109,3 +109,26 @@ def test_request_stream_answers_redeliveries_once(spark, scratch, catalog):
     batches = os.listdir(os.path.join(work, "answers"))
     answered = spark.read.parquet(os.path.join(work, "answers"))
     assert answered.filter("request_id = 1").count() == 1, batches
+
+
+def test_requests_wait_until_a_reply_lands(spark, scratch):
+    asked, replied, work = (os.path.join(scratch, name) for name in ("asked", "replied", "work"))
+    at = datetime.datetime(2024, 1, 1, 12, 0)
+
+    def land_rows(rows_given, schema, landing):
+        spark.createDataFrame(rows_given, schema).write.mode("append").parquet(landing)
+
+    def waiting():
+        got = requests.unanswered_requests_stream(spark, asked, replied, work)
+        return sorted((r.request_id, r.correlation_id, r.received_at) for r in got.collect())
+
+    # The reply to c3 comes before its request, the one to c9 has none, request 1 is repeated.
+    land_rows([(1, at, "get_file", "/r", "a", "c1"), (2, None, "odd", "/r", "a", "c2"),
+               (1, at, "get_file", "/r", "a", "c1")], requests.REQUEST_SCHEMA, asked)
+    land_rows([(1, at, "c3"), (2, None, "c9")], requests.REPLY_SCHEMA, replied)
+    assert waiting() == [(1, "c1", at), (2, "c2", None)]
+    land_rows([(3, at, "get_file", "/r", "b", "c3"), (1, at, "get_file", "/r", "a", "c1")],
+              requests.REQUEST_SCHEMA, asked)
+    land_rows([(3, at, "c2")], requests.REPLY_SCHEMA, replied)
+    assert waiting() == [(1, "c1", at)]
+    assert [r.correlation_id for r in requests.replies_without_request(spark, work).collect()] == ["c9"]
