@@ -12,6 +12,14 @@ Over a folder of stored Parquet tables, writing Parquet::
     python -m feedlines.plans.jobs daily_rating_stats --tables s3a://bucket/tables --output out/
 
 Any job of :mod:`feedlines.plans.queries` can be run this way.
+
+Over folders, keeping what the job needs for its next run in the output folder::
+
+    python -m feedlines.plans.jobs streaming_word_count /landing/text --output /streams/words
+    python -m feedlines.plans.jobs walk_directories /srv/share --output /catalog
+    python -m feedlines.plans.jobs load_rating_lines /feeds/ratings --output /records/ratings
+
+See ``FOLDER_JOBS`` for all of these.
 """
 
 from __future__ import annotations
@@ -24,10 +32,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlines.operators import payroll, ratings, stocks, text
 from feedlines.plans import queries
-from feedlines.session import build_session
+from feedlines.session import build_session, join_path
 from feedlines.sources import records as rec
-from feedlines.sources.lines import read_text_lines
+from feedlines.sources.catalog import walk_trees
+from feedlines.sources.copy import copy_dataset
+from feedlines.sources.lines import read_table, read_text_lines
 from feedlines.sources.sinks import write_key_value, write_table
+from feedlines.streaming import feeds, ingest, requests
+
+
+FolderJob = Callable[[SparkSession, Sequence[str], str], object]
 
 
 @dataclass(frozen=True)
@@ -76,6 +90,50 @@ def run_text_job(spark: SparkSession, name: str, inputs: Sequence[str], output:
     write_key_value(result, output, job.key, job.value)
 
 
+def _load(feed: str, parse: Callable[[DataFrame], DataFrame]) -> FolderJob:
+    """Text files into ``<output>/records`` and ``<output>/rejected_lines``, which must be new."""
+    def run(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
+        lines = read_text_lines(spark, inputs)
+        write_table(parse(lines), join_path(output, "records"), "errorifexists")
+        write_table(rec.rejected_lines(feed, lines), join_path(output, "rejected_lines"), "errorifexists")
+    return run
+
+
+def _stream(job: Callable[..., DataFrame]) -> FolderJob:
+    """All that landed in the input folders since the last run; ``<output>/result`` is then current."""
+    def run(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
+        write_table(job(spark, *inputs, output), join_path(output, "result"))
+    return run
+
+
+def _walk(spark: SparkSession, roots: Sequence[str], output: str) -> None:
+    """A catalog of the directories, stored so that ``--tables <output>`` runs the file jobs on it."""
+    write_table(walk_trees(spark, roots, join_path(output, "levels")), join_path(output, "file_entries.parquet"))
+
+
+def _answer(spark: SparkSession, landing: str, catalog: str, work: str) -> DataFrame:
+    return requests.answer_file_requests_stream(spark, landing, read_table(spark, catalog, "file_entries"), work)
+
+
+# Jobs over (session, input folders, output folder).
+FOLDER_JOBS: dict[str, FolderJob] = {
+    "copy_dataset": lambda spark, inputs, output: copy_dataset(spark, *inputs, output),
+    "walk_directories": _walk,
+    "load_salary_lines": _load("salary", rec.salary_records),
+    "load_quote_lines": _load("quote", rec.quote_records),
+    "load_rating_lines": _load("rating", rec.rating_records),
+    "ingest_rating_files": lambda spark, inputs, output: ingest.ingest_rating_files(spark, *inputs, output),
+    "streaming_word_count": _stream(feeds.streaming_word_count),
+    "streaming_daily_rating_counts": _stream(feeds.streaming_daily_rating_counts),
+    "streaming_price_extremes": _stream(feeds.streaming_price_extremes),
+    "streaming_stable_stocks": _stream(feeds.streaming_stable_stocks),
+    "request_counts_per_minute": _stream(requests.request_counts_per_minute),
+    # Two inputs: requests and replies, or requests and the folder of a stored catalog.
+    "unanswered_requests": _stream(requests.unanswered_requests_stream),
+    "answer_file_requests": _stream(_answer),
+}
+
+
 def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job over a folder of stored tables, by name."""
     skip = {"salaries", "quotes", "ratings_of"}
@@ -90,7 +148,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")
-    parser.add_argument("inputs", nargs="*", help="text files or folders (key/value mode)")
+    parser.add_argument("inputs", nargs="*", help="files or folders to read (without --tables)")
     parser.add_argument("--tables", help="folder of stored Parquet tables (table mode)")
     parser.add_argument("--output", required=True)
     parser.add_argument("--master", default=None)
@@ -98,9 +156,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(app_name=f"feedlines-{args.job}", master=args.master)
     if args.tables:
         write_table(table_jobs()[args.job](spark, args.tables), args.output)
+    elif args.job in FOLDER_JOBS:
+        FOLDER_JOBS[args.job](spark, args.inputs, args.output)
     else:
         if args.job not in TEXT_JOBS:
-            parser.error(f"{args.job} runs over --tables; text jobs: {', '.join(TEXT_JOBS)}")
+            parser.error(f"{args.job} runs over --tables; others: {', '.join([*TEXT_JOBS, *FOLDER_JOBS])}")
         run_text_job(spark, args.job, args.inputs, args.output)
     spark.stop()
 
