@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlines.session import join_path
@@ -62,7 +62,8 @@ def fit_bias_model(train: DataFrame, work: str, iterations: int = 4,
                    movie_reg: float = 3.0, user_reg: float = 3.0) -> BiasModel:
     """Fit the bias model on ``train`` (user_id, movie_id, rating).
 
-    ``movie_reg`` and ``user_reg`` shrink the biases of ids with few ratings towards 0.
+    ``movie_reg`` and ``user_reg`` shrink the biases of ids with few ratings towards 0. Without
+    any training record, the mean is the middle of the scale.
     """
     spark = train.sparkSession
     # The training set is written once as a compact table: every half-step then reads three
@@ -73,7 +74,7 @@ def fit_bias_model(train: DataFrame, work: str, iterations: int = 4,
     train.select("user_id", "movie_id", F.col("rating").cast("double")).write.mode(
         "overwrite").parquet(train_path)
     train = spark.read.parquet(train_path)
-    mean = train.agg(F.avg("rating")).first()[0]
+    mean = train.agg(F.coalesce(F.avg("rating"), F.lit((LOW + HIGH) / 2))).first()[0]
     users = spark.createDataFrame([], "user_id string, user_bias double")
     movies = None
     for step in range(iterations):
@@ -110,11 +111,55 @@ def train_and_predict(records: DataFrame, model_dir: str) -> DataFrame:
         "seq", "user_id", "movie_id", "rating", "prediction")
 
 
+def _ranked(movies: DataFrame) -> DataFrame:
+    """Movies numbered from the best: movie_id, points (thousandths of bias) and place.
+
+    Movies are counted by points and a slice of their hashed ids first, so that no task sorts all
+    of them.
+    """
+    key = F.xxhash64("movie_id")
+    movies = movies.select("movie_id", F.round(1000 * F.col("movie_bias")).cast("int").alias("points"),
+                           key.alias("_key"), F.shiftright(key, 58).alias("_slice"))
+    before = Window.orderBy(F.desc("points"), "_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = movies.groupBy("points", "_slice").agg(F.count("*").alias("n")).select(
+        "points", "_slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("points", "_slice").orderBy("_key", "movie_id"))
+    return movies.join(slices, ["points", "_slice"]).select(
+        "movie_id", "points", (F.col("before") + within).alias("place"))
+
+
+def recommend_movies(records: DataFrame, model_dir: str, k: int = 10,
+                     movie_reg: float = 30.0) -> DataFrame:
+    """The ``k`` best movies that each user has not rated: user_id, rank, movie_id, score.
+
+    Learns from the records that are not held out and saves the model under ``model_dir``. The high
+    ``movie_reg`` favours movies that many users liked. Movies have one order for all users.
+    So a user's n-th unrated movie stands n places after the start, plus one for each rated
+    movie with fewer than n unrated ones before it. No user meets every movie.
+    """
+    train = on_scale(records).filter(~held_out())
+    fit_bias_model(train, join_path(model_dir, "fit"), movie_reg=movie_reg).save(
+        join_path(model_dir, "model"))
+    model = BiasModel.load(records.sparkSession, join_path(model_dir, "model"))
+    ranked_path = join_path(model_dir, "ranked")
+    _ranked(model.movie_bias).write.mode("overwrite").parquet(ranked_path)
+    ranked = records.sparkSession.read.parquet(ranked_path)
+
+    rated = train.select("user_id", "movie_id").distinct().join(ranked, "movie_id")
+    unrated = F.col("place") - F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
+    places = rated.select("user_id", unrated.alias("unrated")).groupBy("user_id").agg(
+        F.array(*(n + F.count_if(F.col("unrated") < n) for n in range(1, k + 1))).alias("places"))
+    chosen = places.select("user_id", F.posexplode("places").alias("pos", "place"))
+    return chosen.join(ranked, "place").join(model.user_bias, "user_id").select(
+        "user_id", (F.col("pos") + 1).alias("rank"), "movie_id",
+        (model.global_mean + F.col("user_bias") + F.col("points") / 1000).alias("score"))
+
+
 def movie_mean_baseline(records: DataFrame) -> DataFrame:
     """The reference predictor: a movie's mean training rating, else the global mean."""
     scaled = on_scale(records)
     train, test = scaled.filter(~held_out()), scaled.filter(held_out())
-    mean = train.agg(F.avg("rating")).first()[0]
+    mean = train.agg(F.coalesce(F.avg("rating"), F.lit((LOW + HIGH) / 2))).first()[0]
     movie_means = train.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
     return test.join(movie_means, "movie_id", "left").select(
         "seq", "user_id", "movie_id", "rating",

@@ -300,6 +300,11 @@ def movies_rated_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.movies_rated_together(ratings_of(spark, tables_dir))
 
 
+def recommend_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten movies for every user that they have not rated and will probably like."""
+    return model.recommend_movies(ratings_of(spark, tables_dir), scratch_path(spark, "recommendations"))
+
+
 def rating_prediction_model(spark: SparkSession, tables_dir: str,
                             model_dir: str | None = None) -> DataFrame:
     """Fit the bias model on records whose seq is not a multiple of 10, save it, and
