@@ -97,7 +97,7 @@ def learn_languages(labelled: DataFrame, landmarks: int = 256, per_language: int
 
     Rows are sampled in the order of their hashed ids, so reruns agree. Rows without a text, a
     letter or a language are left out. With no rows left, every text is 'und'. At most ``most``
-    rows of 0 and 1, packed into bits, come to Spark's driver.
+    rows of 0 and 1, packed into bits, come to Spark's driver, also where many rows share an id.
     """
     ids = labelled.where(F.col(lang_column).isNotNull() & F.col(text_column).rlike(r"\p{L}")).select(
         F.col(id_column).alias("_id"), F.col(lang_column).alias("_lang"), F.xxhash64(id_column).alias("_order"))
@@ -116,7 +116,10 @@ def learn_languages(labelled: DataFrame, landmarks: int = 256, per_language: int
                     [part.column(0), part.column(1), pa.array([f.tobytes() for f in found], pa.binary())],
                     ["turn", "lang", "found"])
 
-    rows = sorted(map(tuple, sample.mapInArrow(described, "turn int, lang string, found binary").collect()))
+    # A sampled id may stand for many rows; one of them is enough.
+    sample = sample.mapInArrow(described, "turn int, lang string, found binary").groupBy(
+        "turn", "lang").agg(F.max("found"))
+    rows = sorted(map(tuple, sample.collect()))
     if not rows:
         return LanguageModel([], np.zeros((0, sum(SLOTS)), np.float32), np.zeros((1, 0), np.float32))
     found = np.unpackbits(np.frombuffer(b"".join(bytes(r[2]) for r in rows), np.uint8).reshape(len(rows), -1), axis=1)
