@@ -18,11 +18,19 @@ SHAPES = {
 }
 #: Strings that may be random, and how many characters the entropy is measured over.
 CANDIDATE, WINDOW = r"[A-Za-z0-9+/_=-]{20,}", 20
+#: Runs without the separators that join paths, names and settings.
+PART = r"[A-Za-z0-9]{20,}"
 #: Character classes, tried in order, with the bits a character that a random string exceeds.
-CLASSES = ((r"^[0-9]+$", 3.2), (r"^[0-9A-Fa-f]+$", 3.3), (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).*$", 3.8),
-           (r"^(?=.*[0-9])(?=.*[A-Za-z]).*$", 3.7))
-#: Strings known to be harmless: placeholders, and the alphabet or digits in order.
-ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|xxxx|abcdefgh|0123456789|1234567890"
+#: At most one in a hundred random strings of ``WINDOW`` characters has less. The exceptions are
+#: letters in one case, where long words reach as much as many random strings, and joined strings
+#: in one case, which are mostly addresses and names; their parts are judged by themselves.
+CLASSES = ((r"^[0-9]+$", 2.3), (r"^[0-9A-Fa-f]+$", 2.7), (r"^(?=[A-Za-z]+$)(?=.*[a-z][A-Z])", 3.55),
+           (r"^[A-Za-z]+$", 3.75), (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.45),
+           (r"^(?=.*[0-9])[A-Za-z0-9]+$", 3.1), (r"^(?=.*[0-9])(?=.*[A-Za-z])", 3.7))
+#: Harmless parts of a string: placeholders, and the alphabet or digits in order. An underscore
+#: ties a placeholder to what it names, other separators end it.
+ALLOWED = (r"(?i)(?<![a-z0-9_])[a-z0-9_]*?(?:example|sample|dummy|placeholder|changeme|xxxx|abcdefgh"
+           r"|0123456789|1234567890)[a-z0-9_]*")
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -72,12 +80,17 @@ def highest_entropy(string: Column) -> Column:
                        lambda state: F.greatest(F.lit(0.0), bits - state["least"] / WINDOW))
 
 
-def _looks_random(string: Column) -> Column:
+def _exceeds_words(string: Column) -> Column:
     limit = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         limit = F.when(string.rlike(pattern), bits).otherwise(limit)
-    return F.when(limit.isNull() | string.rlike(ALLOWED), False).otherwise(
-        highest_entropy(string) >= limit)
+    return F.when(limit.isNull(), False).otherwise(highest_entropy(string) >= limit)
+
+
+def _looks_random(string: Column) -> Column:
+    """Whether the string, or a part of it, is random once its harmless parts are left out."""
+    rest = F.regexp_replace(string, ALLOWED, " ")
+    return F.exists(F.array_union(_matches(rest, CANDIDATE), _matches(rest, PART)), _exceeds_words)
 
 
 def _judge(kind: str, number: int, least: int) -> Callable[[Column, Column], Column]:
