@@ -16,7 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-WORD = re.compile(r"\w+")
+#: Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
+SPACELESS = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0edf\u1000-\u1049\u1050-\u109f\u1780-\u17d3\u3005-\u3007"
+             "\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+             "\U00020000-\U0003ffff")
+WORD, ANY_WORD = re.compile(r"\w+"), re.compile(f"[{SPACELESS}]|[^\\W{SPACELESS}]+")
+HAS_SPACELESS = re.compile(f"[{SPACELESS}]")
 #: Hash base and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -85,42 +90,69 @@ def tile(item: Sequence[int], text: Sequence[int], shortest: int) -> list[tuple[
     return tiles
 
 
-class Benchmark:
-    """The items of one block, with the runs of words that lead from a document to them."""
+def split_words(text: str) -> list[str]:
+    """Lower-case words; each character is one in scripts without spaces."""
+    plain = text.isascii() or not HAS_SPACELESS.search(text)
+    return (WORD if plain else ANY_WORD).findall(text.lower())
 
-    def __init__(self, items: Sequence[tuple[int, str]], shortest: int):
-        self.shortest, self.ids = shortest, [i for i, _ in items]
-        self.numbers: dict[str, int] = {}
-        self.words = [np.array([self.numbers.setdefault(w, len(self.numbers))
-                                for w in WORD.findall(t.lower())], np.int64) for _, t in items]
-        seeds = [run_hashes(words, shortest) for words in self.words]
-        keys = np.concatenate([np.zeros(0, np.uint64), *seeds])
-        owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
+
+class Seeds:
+    """Where each run of ``length`` words occurs in the items, by its hash."""
+
+    def __init__(self, items: dict[int, np.ndarray], length: int):
+        self.length = length
+        hashes = [run_hashes(words, length) for words in items.values()]
+        keys = np.concatenate(hashes)
+        owner = np.repeat(np.fromiter(items, np.int64), [len(h) for h in hashes])
         order = np.argsort(keys, kind="stable")
         self.keys, self.owner = keys[order], owner[order]
-        self.place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(s)) for s in seeds)])[order]
+        self.place = np.concatenate([np.arange(len(h)) for h in hashes])[order]
         self.hint = np.zeros(1 << 20, bool)
         self.hint[self.keys & np.uint64(0xFFFFF)] = True
 
-    def matches(self, text: str, coverage: float) -> Iterator[tuple[int, float, list]]:
-        """Items with at least ``coverage`` of their words in the text: (id, coverage, tiles)."""
-        words = WORD.findall(text.lower())
-        words = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
-        there = run_hashes(words, self.shortest)
+    def shared_with(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Items that share runs with the text: (item, places of the runs in it)."""
+        there = run_hashes(words, self.length)
         there = np.unique(there[self.hint[there & np.uint64(0xFFFFF)]])
         first, last = (np.searchsorted(self.keys, there, side) for side in ("left", "right"))
         hits = np.concatenate([np.zeros(0, np.int64), *(
             np.arange(a, b) for a, b in zip(first, last) if a < b)]).astype(np.int64)
         for owner in np.unique(self.owner[hits]).tolist():
-            item = self.words[owner]
-            seeded = np.zeros(len(item), bool)
-            for i in self.place[hits[self.owner[hits] == owner]]:
-                seeded[i:i + self.shortest] = True
-            if seeded.mean() >= coverage:  # tiles can't cover more than the seeds do
-                tiles = tile(item, words, self.shortest)
-                covered = sum(size for _, _, size in tiles) / len(item)
-                if covered >= coverage:
-                    yield self.ids[owner], covered, tiles
+            yield owner, self.place[hits[self.owner[hits] == owner]]
+
+
+class Benchmark:
+    """The items of one block, with the runs of words that lead from a document to them.
+
+    An item of fewer than ``shortest`` words is itself the shortest run.
+    """
+
+    def __init__(self, items: Sequence[tuple[int, str]], shortest: int):
+        self.ids = [i for i, _ in items]
+        self.numbers: dict[str, int] = {}
+        self.words = [np.array([self.numbers.setdefault(w, len(self.numbers))
+                                for w in split_words(t)], np.int64) for _, t in items]
+        by_length: dict[int, dict[int, np.ndarray]] = {}
+        for i, words in enumerate(self.words):
+            if len(words):
+                by_length.setdefault(min(len(words), shortest), {})[i] = words
+        self.seeds = [Seeds(some, length) for length, some in by_length.items()]
+
+    def matches(self, text: str, coverage: float) -> Iterator[tuple[int, float, list]]:
+        """Items with at least ``coverage`` of their words in the text: (id, coverage, tiles)."""
+        words = split_words(text)
+        words = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        for seeds in self.seeds:
+            for owner, places in seeds.shared_with(words):
+                item = self.words[owner]
+                seeded = np.zeros(len(item), bool)
+                for i in places:
+                    seeded[i:i + seeds.length] = True
+                if seeded.mean() >= coverage:  # tiles can't cover more than the seeds do
+                    tiles = tile(item, words, seeds.length)
+                    covered = sum(size for _, _, size in tiles) / len(item)
+                    if covered >= coverage:
+                        yield self.ids[owner], covered, tiles
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverage: float = 0.8,
@@ -128,8 +160,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverag
     """Documents that hold ``coverage`` or more of a test item, in common runs of ``shortest`` words.
 
     ``benchmark`` has the columns item_id and text. Words are runs of letters, digits and
-    underscores in lower case, so case and punctuation don't matter. Items shorter than
-    ``shortest`` words are never found. Null and empty texts match nothing.
+    underscores in lower case, so case and punctuation don't matter; in scripts without spaces each
+    character is a word. Items shorter than ``shortest`` words are found where they occur whole, so
+    an item of one common word matches many documents. Null and empty texts match nothing.
 
     Returns a row for each pair: the document's id, item_id, coverage and tiles (where each run
     starts in the item and in the document, and its words). Repeated rows give repeated pairs.

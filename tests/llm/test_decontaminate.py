@@ -42,7 +42,16 @@ def test_reordered_and_partial_passages(spark):
                                       "item_id long, text string")
     got = all_of(find_leaks(documents(spark, made), benchmark))
     assert sorted((r["doc_id"], r["item_id"], r["coverage"]) for r in got) == [
-        (200, 1, 1.0), (200, 5, 1.0), (201, 1, 1.0), (201, 5, 1.0)]
-    assert all(sum(t["words"] for t in r["tiles"]) == 40 for r in got)
+        (28, 4, 1.0), (200, 1, 1.0), (200, 5, 1.0), (201, 1, 1.0), (201, 5, 1.0)]
+    assert all(sum(t["words"] for t in r["tiles"]) == (2 if r["item_id"] == 4 else 40) for r in got)
     assert find_leaks(documents(spark, []), benchmark).count() == 0
     assert find_leaks(documents(spark), benchmark.limit(0)).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    texts = ["So what is DNA?", "what DNA is", "他说：水的沸点是多少度？然后走了。", "水的度", "", None, "ราคาน้ำมันวันนี้เท่าไร"]
+    benchmark = spark.createDataFrame([(1, "What is DNA"), (2, "水的沸点是多少度"), (3, "沸点"), (4, "?!"),
+                                       (5, "น้ำมันวันนี้"), (6, prose(20, 40))], "item_id long, text string")
+    docs = documents(spark, [(i, t, None, None, 0) for i, t in enumerate(texts)])
+    got = {(r["doc_id"], r["item_id"], r["coverage"]) for r in all_of(find_leaks(docs, benchmark))}
+    assert got == {(0, 1, 1.0), (2, 2, 1.0), (2, 3, 1.0), (6, 5, 1.0)}
