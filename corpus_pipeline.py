@@ -17,21 +17,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where(found != language.UNKNOWN)
 
 
+def _with_text_key(docs: DataFrame) -> DataFrame:
+    """The documents with a hash of the text, which tells rows apart that share an id or have none."""
+    return docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
+
+
+def _without(docs: DataFrame, others: DataFrame) -> DataFrame:
+    """The documents (with ``_text``) whose id and text aren't among ``others`` (_id, _text)."""
+    return docs.join(others.withColumnRenamed("_text", "_other"), F.col("doc_id").eqNullSafe(F.col("_id")) & (
+        F.col("_text") == F.col("_other")), "left_anti").drop("_text")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, once if its row repeats.
 
-    Documents without an id stay, once for each different text.
+    Documents without an id stay, once for each different text. Texts are grouped by their hash, so
+    that an id with several texts doesn't tie their groups together.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    keyed = _with_text_key(docs)
+    named = keyed.where("doc_id IS NOT NULL")
+    groups = simhash.near_duplicates(named, shingle_words=3, max_bits=2, id_column="_text").select(
+        "_text", "component_id").distinct()
+    texts = named.groupBy("_text").agg(F.min("doc_id").alias("_least")).join(groups, "_text")
+    firsts = texts.groupBy("component_id").agg(F.min("_least").alias("_first"))
+    leads = texts.join(firsts, "component_id").select("_text", "_first")
+    others = named.select(F.col("doc_id").alias("_id"), "_text").join(leads, "_text").where("_id != _first")
+    return _without(keyed, others.select("_id", "_text")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark table."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontaminate.find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    keyed = _with_text_key(docs)
+    rows = keyed.select(F.struct(F.col("doc_id").alias("_id"), "_text").alias("_row"), "text")
+    leaks = decontaminate.find_leaks(rows, benchmark, id_column="_row").select("_row.*").distinct()
+    return _without(keyed, leaks)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
