@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from feedlines.llm import (
     decontaminate,
     exact_dedup,
+    hyperminhash,
     language,
+    lexical_search,
     mixing,
     repeats,
     secrets,
     sharding,
     simhash,
     url_filter,
+    whitening,
 )
 
 #: Host, path and verdict.
@@ -97,3 +100,23 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot",
         sharding.shard_of("doc_id", SHARDS + 1).alias("grown_shard"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of documents that share 85 % of their runs of five words, and which of them stays."""
+    return hyperminhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=5, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding.
+
+    ``deviation`` is null where it doesn't fit into 64 bits.
+    """
+    found = whitening.whiten(_table(spark, tables_dir, "embeddings"), components=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return lexical_search.search(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=50)
