@@ -5,6 +5,7 @@ Everything here is built from Spark's own functions, so texts never leave the JV
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -52,39 +53,73 @@ def _spans(found: Column, between: Column) -> Column:
     return F.aggregate(pairs, start, add, lambda done: done["spans"])
 
 
-def highest_entropy(string: Column) -> Column:
+def _blocks(string: Column) -> Column:
+    """The string in short pieces that together hold every ``WINDOW`` characters in a row.
+
+    Each piece ends with the first characters of the next.
+    """
+    def joined(pieces: Column) -> Column:
+        return F.zip_with(pieces, F.slice(pieces, F.lit(2), F.size(pieces)), lambda piece, following: F.concat(
+            piece, F.coalesce(F.left(following, F.lit(WINDOW - 1)), F.lit(""))))
+
+    return F.get(F.transform(F.array(_matches(string, ".{1,80}")), joined), F.lit(0))
+
+
+def _window_entropy(block: Column) -> Column:
     """The highest Shannon entropy of any ``WINDOW`` characters in a row, in bits a character.
 
     The window moves one character at a time. Only the counts of the character that enters and of
-    the one that leaves change, and with them the sum of n log2 n. ASCII strings only.
+    the one that leaves change, and with them the sum of n log2 n. A count takes 5 bits, and a number
+    holds those of 12 ASCII characters.
     """
+    def place(character: Column) -> Column:
+        code = F.ascii(character)
+        return F.struct((code / 12).cast("int").alias("slot"), F.call_function(
+            "shiftleft", F.lit(1).cast("long"), (code % 12) * 5).alias("unit"))
+
+    def count(counts: Column, at: Column) -> Column:
+        return F.call_function("div", F.get(counts, at["slot"]), at["unit"]).bitwiseAND(31)
+
+    terms = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)))
+
     def term(n: Column) -> Column:
-        return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
-
-    def move(state: Column, i: Column) -> Column:
-        enters = F.ascii(F.substring(string, i, F.lit(1)))
-        leaves = F.when(i > WINDOW, F.ascii(F.substring(string, i - WINDOW, F.lit(1)))).otherwise(-1)
-        more = F.get(state["counts"], enters)
-        less = F.coalesce(F.get(state["counts"], leaves), F.lit(0)) + (enters == leaves).cast("int")
-        total = state["total"] + term(more + 1) - term(more) - F.when(
-            leaves >= 0, term(less) - term(less - 1)).otherwise(0.0)
-        counts = F.transform(state["counts"], lambda n, c: n + (c == enters).cast("int") - (
-            c == leaves).cast("int"))
-        return F.struct(counts.alias("counts"), total.alias("total"), F.when(
-            i >= WINDOW, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(float(WINDOW * WINDOW)).alias("least"))
-    bits = F.log2(F.lit(float(WINDOW)))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, move,
-                       lambda state: F.greatest(F.lit(0.0), bits - state["least"] / WINDOW))
+        return F.get(terms, n.cast("int"))
+
+    def move(state: Column, step: Column) -> Column:
+        enters, leaves, full = step["enters"], step["leaves"], step["leaves"].isNotNull()
+        more = count(state["counts"], enters)
+        less = count(state["counts"], leaves) + (enters == leaves).cast("int")
+        total = state["total"] + term(more + 1) - term(more) - F.when(full, term(less) - term(less - 1)).otherwise(0.0)
+        counts = F.transform(state["counts"], lambda n, slot: n + F.when(
+            slot == enters["slot"], enters["unit"]).otherwise(0) - F.when(
+            full & (slot == leaves["slot"]), leaves["unit"]).otherwise(0))
+        return F.struct(counts.alias("counts"), total.alias("total"), (state["seen"] + 1).alias("seen"), F.when(
+            state["seen"] >= WINDOW - 1, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+
+    def highest(places: Column) -> Column:
+        left = F.concat(F.transform(F.sequence(F.lit(1), F.lit(WINDOW)), lambda _: F.when(
+            F.lit(False), F.get(places, F.lit(0)))), places)
+        steps = F.zip_with(places, F.slice(left, F.lit(1), F.size(places)), lambda enters, leaves: F.struct(
+            enters.alias("enters"), leaves.alias("leaves")))
+        start = F.struct(F.array_repeat(F.lit(0).cast("long"), 11).alias("counts"), F.lit(0.0).alias("total"),
+                         F.lit(0).alias("seen"), F.lit(float(WINDOW * WINDOW)).alias("least"))
+        return F.aggregate(steps, start, move, lambda state: F.greatest(
+            F.lit(0.0), F.log2(F.lit(float(WINDOW))) - state["least"] / WINDOW))
+
+    return F.get(F.transform(F.array(F.transform(F.split(block, ""), place)), highest), F.lit(0))
+
+
+def highest_entropy(string: Column) -> Column:
+    """The highest entropy of any ``WINDOW`` characters in a row. ASCII strings only."""
+    return F.array_max(F.transform(_blocks(string), _window_entropy))
 
 
 def _exceeds_words(string: Column) -> Column:
     limit = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         limit = F.when(string.rlike(pattern), bits).otherwise(limit)
-    return F.when(limit.isNull(), False).otherwise(highest_entropy(string) >= limit)
+    return F.exists(F.array(F.coalesce(limit, F.lit(float(WINDOW)))), lambda bits: F.exists(
+        _blocks(string), lambda block: _window_entropy(block) >= bits))
 
 
 def _looks_random(string: Column) -> Column:
