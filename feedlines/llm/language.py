@@ -8,7 +8,6 @@ language against the rest. Texts are scored in batches by matrix products.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Slots for the runs of one, two and three characters; runs are hashed into them.
 SLOTS = (1 << 9, 1 << 12, 1 << 13)
-LETTER = re.compile(r"[^\W\d_]")
 #: Texts described at a time, which bounds the memory of a batch.
 BATCH = 256
 UNKNOWN = "und"
@@ -79,7 +77,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and score (0 to 1) of each text; 'und' and 0 where it has no letters."""
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        rows = [i for i, text in enumerate(texts) if text and LETTER.search(text)]
+        rows = [i for i, text in enumerate(texts) if any(map(str.isalpha, text or ""))]
         for at in range(0, len(rows) if self.languages else 0, BATCH):
             part = rows[at:at + BATCH]
             kernel = _scaled(contained_runs([texts[i] for i in part])) @ self.landmarks.T
