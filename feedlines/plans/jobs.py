@@ -18,6 +18,7 @@ Over folders, keeping what the job needs for its next run in the output folder::
     python -m feedlines.plans.jobs streaming_word_count /landing/text --output /streams/words
     python -m feedlines.plans.jobs walk_directories /srv/share --output /catalog
     python -m feedlines.plans.jobs load_rating_lines /feeds/ratings --output /records/ratings
+    python -m feedlines.plans.jobs run_all_jobs salary=/feeds/pay quote=/feeds/quotes rating=/feeds/ratings --output out/
 
 See ``FOLDER_JOBS`` for all of these.
 """
@@ -36,6 +37,7 @@ from feedlines.session import build_session, join_path
 from feedlines.sources import records as rec
 from feedlines.sources.catalog import walk_trees
 from feedlines.sources.copy import copy_dataset
+from feedlines.sources.growing import load_growing_files, read_addressed_lines
 from feedlines.sources.lines import read_table, read_text_lines
 from feedlines.sources.sinks import write_key_value, write_table
 from feedlines.streaming import feeds, ingest, requests
@@ -91,14 +93,30 @@ def run_text_job(spark: SparkSession, name: str, inputs: Sequence[str], output:
 
 
 def _load(feed: str, parse: Callable[[DataFrame], DataFrame]) -> FolderJob:
-    """Text files into ``<output>/records`` and ``<output>/rejected_lines``, which must be new."""
+    """Text files into ``<output>/records`` and ``<output>/rejected_lines``; a later run adds new lines."""
     def run(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-        lines = read_text_lines(spark, inputs)
-        write_table(parse(lines), join_path(output, "records"), "errorifexists")
-        write_table(rec.rejected_lines(feed, lines), join_path(output, "rejected_lines"), "errorifexists")
+        for lines in (read_addressed_lines(spark, path) for path in inputs):
+            rec.append_new(parse(lines), join_path(output, "records"), ["seq"])
+            rec.append_new(rec.rejected_lines(feed, lines), join_path(output, "rejected_lines"), ["seq"])
     return run
 
 
+def _by_feed(inputs: Sequence[str]) -> dict[str, str]:
+    """Inputs given as ``feed=path``, by feed."""
+    return dict(given.split("=", 1) for given in inputs)
+
+
+def _load_feeds(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
+    """New lines of all feeds into record tables, and their counts by file into ``<output>/balance``."""
+    feeds = {feed: read_addressed_lines(spark, path) for feed, path in _by_feed(inputs).items()}
+    write_table(rec.load_feed_records(feeds, output), join_path(output, "balance"))
+
+
+def _run_all(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
+    """All thirteen record jobs over text files, each into a folder of its own."""
+    queries.run_record_jobs({feed: read_text_lines(spark, path) for feed, path in _by_feed(inputs).items()}, output)
+
+
 def _stream(job: Callable[..., DataFrame]) -> FolderJob:
     """All that landed in the input folders since the last run; ``<output>/result`` is then current."""
     def run(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
@@ -119,6 +137,10 @@ def _answer(spark: SparkSession, landing: str, catalog: str, work: str) -> DataF
 FOLDER_JOBS: dict[str, FolderJob] = {
     "copy_dataset": lambda spark, inputs, output: copy_dataset(spark, *inputs, output),
     "walk_directories": _walk,
+    # Inputs as feed=path, with the feeds salary, quote and rating.
+    "load_feed_records": _load_feeds,
+    "run_all_jobs": _run_all,
+    "load_growing_files": lambda spark, inputs, output: load_growing_files(spark, _by_feed(inputs), output),
     "load_salary_lines": _load("salary", rec.salary_records),
     "load_quote_lines": _load("quote", rec.quote_records),
     "load_rating_lines": _load("rating", rec.rating_records),

@@ -401,18 +401,39 @@ def load_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.load_feed_records(_feeds(spark, tables_dir), scratch_path(spark, "feed_records"))
 
 
-def run_all_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The thirteen classic jobs in one run: each result row as JSON under its job's name.
-
-    Every job's result is also written to a table of its own in the shared folder.
+#: The classic jobs: the feed that each reads, its parser (none: the job reads lines) and the job.
+RECORD_JOBS = {
+    "avg_salary_by_sector": ("salary", rec.salary_records, payroll.avg_salary_by_sector),
+    "avg_salary_by_employee": ("salary", rec.salary_records, payroll.avg_salary_by_employee),
+    "sector_count_by_employee": ("salary", None, payroll.sector_count_by_employee),
+    "price_extreme_dates": ("quote", rec.quote_records, stocks.price_extreme_dates),
+    "stable_stocks": ("quote", rec.quote_records, stocks.stable_stocks),
+    "black_day": ("quote", rec.quote_records, stocks.black_day),
+    "user_rating_stats": ("rating", rec.rating_records, ratings.user_rating_stats),
+    "busiest_day": ("rating", rec.rating_records, ratings.busiest_day),
+    "quietest_day": ("rating", rec.rating_records, ratings.quietest_day),
+    "movie_rating_stats": ("rating", rec.rating_records, ratings.movie_rating_stats),
+    "worst_rated_day": ("rating", rec.rating_records, ratings.worst_rated_day),
+    "best_rated_day": ("rating", rec.rating_records, ratings.best_rated_day),
+    "genre_extremes": ("rating", rec.rating_records, ratings.genre_extremes),
+}
+
+
+def run_record_jobs(feeds: dict[str, DataFrame], output: str) -> DataFrame:
+    """The thirteen classic jobs over line tables by feed: each result row as JSON under its job's name.
+
+    Every job's result is also written to a table of its own, ``<output>/<job>``.
     """
-    output, results = scratch_path(spark, "all_jobs"), []
-    for job in (avg_salary_by_sector, avg_salary_by_employee, sector_count_by_employee,
-                price_extreme_dates, stable_stocks, black_day, user_rating_stats, busiest_day,
-                quietest_day, movie_rating_stats, worst_rated_day, best_rated_day, genre_extremes):
-        result = job(spark, tables_dir)
-        result.write.parquet(join_path(output, job.__name__))
-        stored = spark.read.schema(result.schema).parquet(join_path(output, job.__name__))
+    results = []
+    for name, (feed, parse, job) in RECORD_JOBS.items():
+        result = job(parse(feeds[feed]) if parse else feeds[feed])
+        result.write.parquet(join_path(output, name))
+        stored = result.sparkSession.read.schema(result.schema).parquet(join_path(output, name))
         row = F.to_json(F.struct(*stored.columns), {"ignoreNullFields": "false"})
-        results.append(stored.select(F.lit(job.__name__).alias("job"), row.alias("result")))
+        results.append(stored.select(F.lit(name).alias("job"), row.alias("result")))
     return reduce(DataFrame.unionByName, results)
+
+
+def run_all_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen classic jobs in one run over stored feeds, with results in the shared folder."""
+    return run_record_jobs(_feeds(spark, tables_dir), scratch_path(spark, "all_jobs"))

@@ -212,7 +212,7 @@ def rejected_lines(feed: str, lines: DataFrame) -> DataFrame:
     return parsed.select(*REJECT_COLUMNS)
 
 
-def _append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Append the rows whose keys the table at ``path`` lacks, and return the whole table."""
     spark = rows.sparkSession
     try:
@@ -237,12 +237,12 @@ def load_feed_records(feeds: dict[str, DataFrame], output: str) -> DataFrame:
     for feed, lines in feeds.items():
         parsed = PARSERS[feed](lines)
         name = F.lit(feed).alias("feed")
-        records = _append_new(parsed.filter(F.col("reason").isNull()).drop("line", "reason"),
+        records = append_new(parsed.filter(F.col("reason").isNull()).drop("line", "reason"),
                               join_path(output, f"{feed}_records"), ["seq"])
         refused.append(rejected_lines(feed, lines).select(name, *REJECT_COLUMNS))
         counted += [lines.select(name, "source", F.lit("n_lines").alias("kind")),
                     records.select(name, "source", F.lit("n_records").alias("kind"))]
-    stored = _append_new(reduce(DataFrame.unionByName, refused), join_path(output, "rejected_lines"),
+    stored = append_new(reduce(DataFrame.unionByName, refused), join_path(output, "rejected_lines"),
                          ["feed", "seq"])
     counted.append(stored.select("feed", "source", F.lit("n_rejected").alias("kind")))
     return reduce(DataFrame.unionByName, counted).groupBy("feed", "source").agg(

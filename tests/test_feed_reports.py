@@ -9,7 +9,8 @@ from statistics import median
 import pytest
 
 from feedlines.operators import latency, payroll, stocks, text
-from feedlines.plans import queries
+from feedlines.operators.stocks import STABLE_STATUS
+from feedlines.plans import jobs, queries
 from feedlines.sources.records import load_feed_records
 from tests.conftest import data_dir
 
@@ -93,6 +94,32 @@ def test_loading_twice_stores_lines_once(spark, scratch):
     assert ("salary", "f", 4, 3, 1) in map(tuple, load_feed_records(feeds, f"{scratch}/out").collect())
 
 
-def test_all_jobs_in_one_run(spark):
-    got = queries.run_all_jobs(spark, data_dir("sf0.001")).groupBy("job").count().collect()
-    assert len(got) == 13
+def test_all_jobs_in_one_run(spark, scratch):
+    lines = {"salary": ["e1,s1,100,2020", "e1,s2,300,2021", "e2,s1,200", "e2,s1,x"],
+             "quote": ["A,1.5,2020-01-01", "A,2,2020-01-02", "B,3,2020-01-01", "B,2,2020-01-03", "B"],
+             "rating": ["u1,9,4,drama,2020-02-01", "u2,9,1,drama,2020-02-02", "u1,8,5,drama,2020-02-01", ""]}
+    for feed, texts in lines.items():
+        spark.createDataFrame([(t,) for t in texts], "line string").coalesce(1).write.text(f"{scratch}/{feed}")
+    jobs.FOLDER_JOBS["run_all_jobs"](spark, [f"{feed}={scratch}/{feed}" for feed in lines], f"{scratch}/out")
+    want = {
+        "avg_salary_by_sector": [("s1", 150.0), ("s2", 300.0)],
+        "avg_salary_by_employee": [("e1", 200.0), ("e2", 200.0)],
+        "sector_count_by_employee": [("e1", 2), ("e2", 2)],
+        "price_extreme_dates": [("A", "2020-01-01", "2020-01-02"), ("B", "2020-01-03", "2020-01-01")],
+        "stable_stocks": [("A", STABLE_STATUS)],
+        "black_day": [("2020-01-02", 2.0)],
+        "user_rating_stats": [("u1", 2, 4.5), ("u2", 1, 1.0)],
+        "busiest_day": [("2020-02-01", 2)],
+        "quietest_day": [("2020-02-02", 1)],
+        "movie_rating_stats": [("8", 1, 5.0), ("9", 2, 2.5)],
+        "worst_rated_day": [("2020-02-02", 1.0)],
+        "best_rated_day": [("2020-02-01", 4.5)],
+        "genre_extremes": [("drama", 5, "8", 5, "9")],
+    }
+    stored = {name: sorted(map(tuple, spark.read.parquet(f"{scratch}/out/{name}").collect())) for name in want}
+    assert stored == want
+    d = data_dir("sf0.001")
+    found = {(r.job, r.result) for r in queries.run_all_jobs(spark, d).collect()}
+    for name in want:
+        rows = getattr(queries, name)(spark, d).toJSON().collect()
+        assert {r for job, r in found if job == name} == set(rows) != set()
