@@ -10,7 +10,7 @@ or a path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlines.functions.ordering import top_rows
@@ -137,3 +137,58 @@ def file_extension_summary(entries: DataFrame) -> DataFrame:
     """Per (root, extension): number of files and total bytes."""
     return files_only(entries).groupBy("root", file_extension("name").alias("extension")).agg(
         F.count("*").alias("n_files"), F.sum("size_bytes").alias("total_bytes"))
+
+
+#: Characters that a suggested name may differ in. Names are cut into two parts more than that, so
+#: two of the parts are the same in both names.
+MOST_EDITS = 2
+_PARTS = MOST_EDITS + 2
+
+
+def _part(name: Column, length: Column, number: Column, moved: Column) -> Column:
+    """Part ``number`` of a name of ``length`` characters, looked up ``moved`` characters further left."""
+    start = F.floor(length * number / _PARTS).cast("int")
+    size = F.floor(length * (number + 1) / _PARTS).cast("int") - start
+    at = start - moved
+    return F.when((at >= 0) & (at + size <= F.length(name)), F.substring(name, at + 1, size))
+
+
+def _name_keys(name: Column, edits: int) -> Column:
+    """Keys of a name. One with ``edits`` shares a key with every name that these edits lead to.
+
+    A key is a length, and two parts of a name of that length. Edits before, between and after the two
+    parts may change the length and move the parts.
+    """
+    steps = range(-edits, edits + 1)
+    moves = [(before, between, after) for before in steps for between in steps for after in steps
+             if abs(before) + abs(between) + abs(after) <= edits]
+    choices = F.array(*(F.struct(*(F.lit(n).alias(c) for c, n in zip(
+        ("one", "other", "first", "second", "longer"), (i, j, before, before + between, before + between + after))))
+        for before, between, after in moves for i in range(_PARTS) for j in range(i + 1, _PARTS)))
+
+    def key(choice: Column) -> Column:
+        length = F.length(name) + choice["longer"]
+        parts = (_part(name, length, choice["one"], choice["first"]), _part(name, length, choice["other"], choice["second"]))
+        return F.when((length >= 0) & parts[0].isNotNull() & parts[1].isNotNull(), F.xxhash64(
+            length, choice["one"], choice["other"], *parts))
+
+    return F.array_distinct(F.array_compact(F.transform(choices, key)))
+
+
+def suggest_file_names(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """The existing names closest to each requested name that isn't found: root, name, suggestion, distance.
+
+    ``distance`` counts the characters to insert, delete or replace once both names are in lower case.
+    Names at the smallest distance are suggested, if that is at most ``MOST_EDITS``. Only names that
+    share a key are compared, so a request meets few of a directory's files.
+    """
+    missing = find_files(requests, entries).where((F.col("status") == NOT_FOUND) & F.col("name").isNotNull())
+    asked = missing.select("root", "name").distinct().withColumn("_asked", F.lower("name"))
+    stored = files_only(entries).select("root", F.col("name").alias("suggestion")).distinct().withColumn(
+        "_stored", F.lower("suggestion"))
+    met = asked.withColumn("_key", F.explode(_name_keys(F.col("_asked"), MOST_EDITS))).join(
+        stored.withColumn("_key", F.explode(_name_keys(F.col("_stored"), 0))), ["root", "_key"])
+    near = met.select("root", "name", "suggestion", F.levenshtein("_asked", "_stored", MOST_EDITS).alias("distance"))
+    close = near.where("distance >= 0").distinct()
+    place = F.rank().over(Window.partitionBy("root", "name").orderBy("distance"))
+    return close.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -33,13 +33,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlines.operators import payroll, ratings, stocks, text
 from feedlines.plans import queries
-from feedlines.session import build_session, join_path
+from feedlines.session import build_session, join_path, scratch_path
 from feedlines.sources import records as rec
 from feedlines.sources.catalog import walk_trees
 from feedlines.sources.copy import copy_dataset
 from feedlines.sources.growing import load_growing_files, read_addressed_lines
 from feedlines.sources.lines import read_table, read_text_lines
+from feedlines.sources.refresh import refresh_catalog
 from feedlines.sources.sinks import write_key_value, write_table
+from feedlines.sources.verified import verified_copy
 from feedlines.streaming import feeds, ingest, requests
 
 
@@ -136,7 +138,10 @@ def _answer(spark: SparkSession, landing: str, catalog: str, work: str) -> DataF
 # Jobs over (session, input folders, output folder).
 FOLDER_JOBS: dict[str, FolderJob] = {
     "copy_dataset": lambda spark, inputs, output: copy_dataset(spark, *inputs, output),
+    "verified_copy": lambda spark, inputs, output: verified_copy(
+        spark, *inputs, output, scratch_path(spark, "verified_copy")),
     "walk_directories": _walk,
+    "refresh_file_catalog": lambda spark, inputs, output: refresh_catalog(spark, inputs, output),
     # Inputs as feed=path, with the feeds salary, quote and rating.
     "load_feed_records": _load_feeds,
     "run_all_jobs": _run_all,

@@ -358,6 +358,11 @@ def most_requested_missing_names(spark: SparkSession, tables_dir: str) -> DataFr
                                               _entries(spark, tables_dir))
 
 
+def suggest_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Existing names close to requested ones that don't exist."""
+    return files.suggest_file_names(_requests(spark, tables_dir), _entries(spark, tables_dir))
+
+
 def duplicate_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.duplicate_file_names(_entries(spark, tables_dir))
 
