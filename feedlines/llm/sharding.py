@@ -30,13 +30,12 @@ def shard_of(id_column: str | Column, shards: int, seed: int = 0) -> Column:
 
 def _shuffle(bucket: pa.Table, seed: int) -> pa.Table:
     """The rows of one bucket in random order, numbered from the bucket's first slot."""
-    bucket = bucket.take(pc.sort_indices(bucket["_order"]))
-    place = [bucket[name][0].as_py() for name in ("shard", "_bucket")]
+    bucket = bucket.take(pc.sort_indices(bucket["order"]))
+    place = [bucket[name][0].as_py() for name in ("shard", "bucket")]
     order = np.arange(bucket.num_rows)
     np.random.default_rng([abs(seed), *place]).shuffle(order)  # Fisher-Yates
     slots = pa.array(bucket["slot"][0].as_py() + np.arange(bucket.num_rows))
-    at = bucket.schema.get_field_index("slot")
-    return bucket.take(order).set_column(at, "slot", slots).drop_columns(["_bucket", "_order"])
+    return bucket.select(["doc", "shard"]).take(order).append_column("slot", slots)
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, id_column: str = "doc_id",
@@ -49,18 +48,18 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, id_column:
     """
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text_column), F.lit(0)) + 8)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
-    placed = docs.drop("shard", "slot").withColumns({
-        "shard": shard_of(id_column, shards, seed),
-        "_order": F.xxhash64(id_column, text_column)}).withColumn(
-        "_bucket", F.pmod(F.xxhash64("_order", F.lit(seed)), F.lit(buckets)).cast("int"))
-    sizes = placed.groupBy("shard", "_bucket").agg(F.count("*").alias("_rows"))
-    before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(
+    kept = docs.drop("shard", "slot")
+    placed = kept.select(F.struct(*kept.columns).alias("doc"), shard_of(id_column, shards, seed).alias("shard"),
+                         F.xxhash64(id_column, text_column).alias("order")).withColumn(
+        "bucket", F.pmod(F.xxhash64("order", F.lit(seed)), F.lit(buckets)).cast("int"))
+    sizes = placed.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
+    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    first = sizes.select("shard", "_bucket",
-                         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("slot"))
-    rows = placed.join(first, ["shard", "_bucket"])
-    schema = rows.drop("_bucket", "_order").schema
-    return rows.groupBy("shard", "_bucket").applyInArrow(lambda b: _shuffle(b, seed), schema)
+    first = sizes.select("shard", "bucket",
+                         F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("slot"))
+    rows = placed.join(first, ["shard", "bucket"])
+    return rows.groupBy("shard", "bucket").applyInArrow(
+        lambda b: _shuffle(b, seed), rows.select("doc", "shard", "slot").schema).select("doc.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
