@@ -17,15 +17,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where(found != language.UNKNOWN)
 
 
-def _with_text_key(docs: DataFrame) -> DataFrame:
-    """The documents with a hash of the text, which tells rows apart that share an id or have none."""
-    return docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as a whole (doc), with its id, text and a hash of the text (key).
+
+    Id and hash tell rows apart that share an id or have none.
+    """
+    return docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), "text",
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
 
 
-def _without(docs: DataFrame, others: DataFrame) -> DataFrame:
-    """The documents (with ``_text``) whose id and text aren't among ``others`` (_id, _text)."""
-    return docs.join(others.withColumnRenamed("_text", "_other"), F.col("doc_id").eqNullSafe(F.col("_id")) & (
-        F.col("_text") == F.col("_other")), "left_anti").drop("_text")
+def _without(keyed: DataFrame, others: DataFrame) -> DataFrame:
+    """The documents whose id and key aren't among ``others`` (other_id, other_key)."""
+    return keyed.join(others, F.col("id").eqNullSafe(F.col("other_id")) & (
+        F.col("key") == F.col("other_key")), "left_anti").select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,24 +38,24 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Documents without an id stay, once for each different text. Texts are grouped by their hash, so
     that an id with several texts doesn't tie their groups together.
     """
-    keyed = _with_text_key(docs)
-    named = keyed.where("doc_id IS NOT NULL")
-    groups = simhash.near_duplicates(named, shingle_words=3, max_bits=2, id_column="_text").select(
-        "_text", "component_id").distinct()
-    texts = named.groupBy("_text").agg(F.min("doc_id").alias("_least")).join(groups, "_text")
-    firsts = texts.groupBy("component_id").agg(F.min("_least").alias("_first"))
-    leads = texts.join(firsts, "component_id").select("_text", "_first")
-    others = named.select(F.col("doc_id").alias("_id"), "_text").join(leads, "_text").where("_id != _first")
-    return _without(keyed, others.select("_id", "_text")).dropDuplicates(["doc_id", "text"])
+    keyed = _keyed(docs)
+    named = keyed.where("id IS NOT NULL")
+    groups = simhash.near_duplicates(named, shingle_words=3, max_bits=2, id_column="key").select(
+        "key", "component_id").distinct()
+    texts = named.groupBy("key").agg(F.min("id").alias("least")).join(groups, "key")
+    firsts = texts.groupBy("component_id").agg(F.min("least").alias("first"))
+    leads = texts.join(firsts, "component_id").select("key", "first")
+    others = named.select("id", "key").join(leads, "key").where("id != first")
+    return _without(keyed, others.select(F.col("id").alias("other_id"), F.col("key").alias("other_key"))
+                    ).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark table."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    keyed = _with_text_key(docs)
-    rows = keyed.select(F.struct(F.col("doc_id").alias("_id"), "_text").alias("_row"), "text")
-    leaks = decontaminate.find_leaks(rows, benchmark, id_column="_row").select("_row.*").distinct()
-    return _without(keyed, leaks)
+    keyed = _keyed(docs)
+    rows = keyed.select(F.struct(F.col("id").alias("other_id"), F.col("key").alias("other_key")).alias("row"), "text")
+    return _without(keyed, decontaminate.find_leaks(rows, benchmark, id_column="row").select("row.*").distinct())
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +63,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Rows that repeat an id, or have none, are used equally often.
     """
-    uses = mixing.mix_sources(docs, mixing.cycled_weights).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("uses").cast("int").alias("_uses")).where("_uses > 0")
-    return docs.join(uses, F.col("doc_id").eqNullSafe(F.col("_id"))).select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("_uses"))).alias("_copy")).drop("_copy")
+    uses = mixing.mix_sources(docs, mixing.cycled_weights).groupBy(F.col("doc_id").alias("other_id")).agg(
+        F.max("uses").cast("int").alias("uses")).where("uses > 0")
+    return _keyed(docs).join(uses, F.col("id").eqNullSafe(F.col("other_id"))).select(
+        "doc", F.explode(F.sequence(F.lit(1), F.col("uses")))).select("doc.*")
 
 
 def shuffle_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

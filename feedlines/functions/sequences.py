@@ -67,6 +67,19 @@ def join_trends(trends: DataFrame, keys: Sequence[str], block_names: Sequence[st
     )
 
 
+def merge_trends(trends: DataFrame, keys: Sequence[str], block_names: Sequence[str]) -> DataFrame:
+    """One trend for each key group in place of many that follow each other by ``block_names``.
+
+    The result can be merged again with trends of later blocks: it says whether the value never
+    decreases within and between the merged ones, and the first and last value of all.
+    """
+    place = F.struct(*block_names)
+    before = F.lag("last_value").over(Window.partitionBy(*keys).orderBy(*block_names))
+    return trends.withColumn("_ok", F.col("inner_ok") & (before.isNull() | (F.col("first_value") >= before))).groupBy(
+        *keys).agg(F.bool_and("_ok").alias("inner_ok"), F.min_by("first_value", place).alias("first_value"),
+                   F.max_by("last_value", place).alias("last_value"))
+
+
 def never_falls(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                 blocks: Sequence[Column], start: float = 0.0) -> DataFrame:
     """Per key group, whether ``value`` never decreases along ``order``: ``keys`` and ``ok``.

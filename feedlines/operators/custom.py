@@ -7,7 +7,8 @@ classic MapReduce code:
   yields zero or more output rows;
 - :func:`reduce_groups`: a *reducer*, a Python generator called once per key with an
   iterator over that key's rows in a given order, yielding zero or more rows;
-- :func:`chain`: several steps, each consuming the previous step's output.
+- :func:`chain`: several steps, each consuming the previous step's output;
+- :func:`reduce_stream`: a function over a stream, with a state for each key that expires.
 
 Rows reach user code as dicts of plain Python values: integers stay integers and missing
 values are None. Mappers run inside ``mapInArrow``, batch by batch. Reducers run after a shuffle by key
@@ -20,12 +21,16 @@ the slow path.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import timedelta
 from functools import reduce
 from itertools import batched, chain as chained, groupby
+from operator import itemgetter
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 _OUT_ROWS = 10_000  # output rows per Arrow batch handed back to Spark
@@ -105,3 +110,53 @@ def reduce_step(keys: Sequence[str], fn: Callable, schema: str, order_by: Sequen
                 combiner: Callable | None = None) -> Callable:
     """A reducer as a step for :func:`chain`."""
     return lambda df: reduce_groups(df, keys, fn, schema, order_by, combiner)
+
+
+def reduce_stream(stream: DataFrame, keys: Sequence[str], step: Callable[[tuple, dict, tuple | None], tuple],
+                  on_expiry: Callable[[tuple, tuple], Iterable[tuple]], schema: str, state_schema: str,
+                  time_column: str, expires_after: timedelta, lateness: timedelta,
+                  order_by: str | None = None) -> DataFrame:
+    """Run user code over a stream, with a state of its own for each key that expires.
+
+    ``step(key, row, state)`` is called for every row and returns the key's next state, a tuple of
+    ``state_schema`` (None to forget the key), and a list of output rows of ``schema``. ``state`` is
+    None for a new key. Once a key's rows stop for longer than ``expires_after``, its state is taken
+    away and ``on_expiry(key, state)`` yields the last rows from it.
+
+    Time is that of ``time_column``, never the clock, so the result doesn't depend on batch sizes,
+    stops or restarts. For that, rows must arrive in order of ``order_by`` (by default the time), and
+    none may be later than ``lateness`` behind the newest row. Rows without a time are left out. One key's
+    rows of one micro-batch are held in memory at once.
+    """
+    wait = expires_after // timedelta(microseconds=1)
+    order = order_by or time_column
+
+    def run(key: tuple, parts: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
+        found: list[tuple] = []
+        state, last = (held.get[:-1], held.get[-1]) if held.exists else (None, None)
+        if held.hasTimedOut:
+            found += on_expiry(key, state)
+            state = None
+        else:
+            rows = chained.from_iterable(zip(part["_order"], part["_time"], part["_row"]) for part in parts)
+            for _, time, row in sorted(rows, key=itemgetter(0)):
+                if state is not None and time - last > wait:
+                    found += on_expiry(key, state)
+                    state = None
+                last = time if state is None else max(last, time)
+                state, more = step(key, dict(row) if isinstance(row, dict) else row.asDict(), state)
+                found += more
+        if state is None:
+            held.remove()
+        else:
+            held.update((*state, last))
+            held.setTimeoutTimestamp(max((last + wait) // 1000 + 1, held.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame(found, columns=names, dtype=object)
+
+    names = stream.sparkSession.createDataFrame([], schema).columns
+    timed = stream.where(F.col(time_column).isNotNull()).withWatermark(
+        time_column, f"{lateness // timedelta(milliseconds=1)} milliseconds")
+    packed = timed.select(*keys, F.col(time_column).alias("_clock"), F.unix_micros(time_column).alias("_time"),
+                          F.col(order).alias("_order"), F.struct(*stream.columns).alias("_row"))
+    return packed.groupBy(*keys).applyInPandasWithState(
+        run, schema, f"{state_schema}, _last bigint", "append", GroupStateTimeout.EventTimeTimeout)

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlines.functions.sequences import block_trends, join_trends, seq_blocks
+from feedlines.functions.sequences import block_trends, join_trends, merge_trends, seq_blocks
 from feedlines.operators import stocks
 from feedlines.operators.text import words
 from feedlines.session import join_path
 from feedlines.sources import records as rec
+from feedlines.streaming import tables
 from feedlines.streaming.tables import (
+    current_versions,
     line_stream,
-    read_batches,
     read_upserts,
     run_until_caught_up,
     upsert_batch,
@@ -89,8 +90,9 @@ def streaming_stable_stocks(spark: SparkSession, landing: str, work: str,
     """Companies whose quotes, in arrival order, never fall (the first compared with 0).
 
     Each micro-batch writes one summary per company and block of seq: the first and last price,
-    and whether a price fell in between. Reading puts the summaries together in order, so no
-    task holds a company's quotes and no state is kept. Quotes must land in seq order. Rejected
+    and whether a price fell in between. From time to time all summaries of a company become one.
+    Reading puts the last ones together in order, so no task holds a company's quotes and no state
+    is kept. Quotes must land in seq order. Rejected
     lines are set aside in ``<work>/rejects`` once each.
     """
     checkpoint, table, rejects_dir = _paths(work)
@@ -99,12 +101,16 @@ def streaming_stable_stocks(spark: SparkSession, landing: str, work: str,
     def summarise(batch: DataFrame, batch_id: int) -> None:
         trends = block_trends(batch, ["company"], ["seq"], "price", seq_blocks(batch))
         upsert_batch(trends, batch_id, table)
+        if (batch_id + 1) % tables.MERGE_EVERY == 0:
+            merged = merge_trends(current_versions(spark, table), ["company"], ["batch", "_block0"])
+            merged.withColumn("_block0", F.lit(0).cast("long")).write.mode("overwrite").parquet(
+                join_path(f"{table}_merged", f"batch={batch_id}"))
 
     run_until_caught_up(rec.quote_records(lines), checkpoint, summarise, output_mode="append")
     rejected = rec.rejected_lines("quote", line_stream(spark, landing, files_per_batch))
     run_until_caught_up(rejected, join_path(work, "rejects-checkpoint"),
                         output_mode="append", sink=rejects_dir)
-    trends = read_batches(spark, table, _TRENDS)
+    trends = current_versions(spark, table, _TRENDS)
     verdict = join_trends(trends, ["company"], ["batch", "_block0"])
     return verdict.filter("ok").select("company",
                                        F.lit(stocks.STABLE_STATUS).alias("status"))

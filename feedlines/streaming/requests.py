@@ -6,13 +6,17 @@ name, correlation_id) in request_id order. A redelivered request repeats its who
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlines.operators import files
+from feedlines.operators.custom import reduce_stream
 from feedlines.session import join_path
 from feedlines.streaming.tables import (
     line_stream,
+    read_batches,
     read_upserts,
     run_until_caught_up,
     upsert_batch,
@@ -24,6 +28,7 @@ ANSWER_SCHEMA = ("request_id bigint, correlation_id string, method string, statu
                  "files array<string>")
 SERVED_METHODS = ["get_file", "list_files"]
 REPLY_SCHEMA = "reply_id bigint, replied_at timestamp, correlation_id string"
+BURST_SCHEMA = "root string, started_at timestamp, ended_at timestamp, n_requests bigint"
 _CALL = "struct<request_id:bigint,method:string,root:string,received_at:timestamp>"
 _CALLS = f"correlation_id string, answered boolean, requests array<{_CALL}>"
 
@@ -141,3 +146,24 @@ def replies_without_request(spark: SparkSession, work: str) -> DataFrame:
     """The correlation_ids of replies that match no request, from the same run's folder."""
     calls = read_upserts(spark, join_path(work, "calls"), ["correlation_id"], _CALLS)
     return calls.where("answered AND size(requests) = 0").select("correlation_id")
+
+
+def request_bursts_stream(spark: SparkSession, landing: str, work: str, files_per_batch: int | None = None,
+                          pause: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """Bursts of requests to each root: requests with no ``pause`` between them, once the burst is over.
+
+    Returns root, started_at, ended_at and n_requests. Requests up to four hours late join the burst that is
+    open when they arrive. Redelivered requests count again. A burst that may still go on has no row.
+    """
+    def step(key: tuple, row: dict, burst: tuple | None) -> tuple[tuple, list]:
+        at = row["received_at"]
+        start, end, n = burst or (at, at, 0)
+        return (min(start, at), max(end, at), n + 1), []
+
+    bursts = reduce_stream(
+        request_stream(spark, landing, files_per_batch), ["root"], step, lambda key, burst: [(*key, *burst)],
+        BURST_SCHEMA, "started_at timestamp, ended_at timestamp, n_requests bigint", "received_at", pause,
+        timedelta(hours=4), "request_id")
+    table = join_path(work, "bursts")
+    run_until_caught_up(bursts, join_path(work, "checkpoint"), lambda b, i: upsert_batch(b, i, table), "append")
+    return read_batches(spark, table, f"{BURST_SCHEMA}, batch int").drop("batch")
