@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlines.functions.aggregates import mean
+from feedlines.functions.aggregates import exact_sum, mean
 from feedlines.functions.ordering import ratio_key, top_rows
 from feedlines.functions.rules import integer_value
 
@@ -83,7 +83,7 @@ def top_paid_employees_by_sector(records: DataFrame, k: int = 3) -> DataFrame:
     Equal means go to the smaller employee_id (code-point order). Ranks are 1..k.
     """
     per_employee = records.groupBy("sector", "employee_id").agg(
-        F.sum("salary").alias("_total"), F.count("*").alias("_n")
+        exact_sum("salary").alias("_total"), F.count("*").alias("_n")
     )
     ranked = top_rows(
         per_employee.withColumn("avg_salary", F.col("_total").cast("double") / F.col("_n")),

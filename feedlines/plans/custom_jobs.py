@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlines.operators.custom import chain, flat_map_rows, map_step, reduce_groups, reduce_step
+from feedlines.operators.custom import chain, flat_map_rows, map_step, reduce_step
 from feedlines.operators.stocks import STABLE_STATUS
 from feedlines.plans.queries import quotes, ratings_of
 from feedlines.sources.lines import read_line_table
@@ -38,21 +38,38 @@ def custom_row_mapper(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat_map_rows(lines, word_mapper, "key string, value bigint")
 
 
-def trend_reducer(key: tuple, rows: Iterator[dict]) -> Iterator[tuple]:
-    """Reducer: the company when its prices, in order, never fall below the previous one."""
-    before = 0.0
+def block_reducer(key: tuple, rows: Iterator[dict]) -> Iterator[tuple]:
+    """Step 1: whether a company's prices fall inside one block of arrival, and the first and last."""
+    first = before = next(rows)["price"]
+    steady = True
     for row in rows:
-        if row["price"] < before:
-            return
+        steady = steady and row["price"] >= before
         before = row["price"]
+    yield *key, steady, first, before
+
+
+def trend_reducer(key: tuple, blocks: Iterator[dict]) -> Iterator[tuple]:
+    """Step 2: the company when its prices fall neither inside its blocks nor between them."""
+    before = 0.0
+    for block in blocks:
+        if not block["steady"] or block["first"] < before:
+            return
+        before = block["last"]
     yield key[0], STABLE_STATUS
 
 
-def custom_group_reducer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stable companies found by a Python reducer over each company's quotes in seq order."""
-    records = quotes(spark, tables_dir).select("company", "seq", "price")
-    return reduce_groups(records, ["company"], trend_reducer, "company string, status string",
-                         order_by=["seq"])
+def custom_group_reducer(spark: SparkSession, tables_dir: str, block_rows: int = 1 << 20) -> DataFrame:
+    """Stable companies found by Python reducers over each company's quotes in seq order.
+
+    The quotes of a busy company are dealt to many tasks, by blocks of ``block_rows`` lines of the feed.
+    """
+    block = F.floor(F.col("seq") / block_rows).cast("long").alias("block")
+    return chain(
+        quotes(spark, tables_dir).select("company", block, "seq", "price"),
+        reduce_step(["company", "block"], block_reducer,
+                    "company string, block bigint, steady boolean, first double, last double", order_by=["seq"]),
+        reduce_step(["company"], trend_reducer, "company string, status string", order_by=["block"]),
+    )
 
 
 def day_mapper(row: dict) -> Iterator[tuple]:

@@ -155,6 +155,7 @@ FOLDER_JOBS: dict[str, FolderJob] = {
     "streaming_price_extremes": _stream(feeds.streaming_price_extremes),
     "streaming_stable_stocks": _stream(feeds.streaming_stable_stocks),
     "request_counts_per_minute": _stream(requests.request_counts_per_minute),
+    "request_bursts": _stream(requests.request_bursts_stream),
     # Two inputs: requests and replies, or requests and the folder of a stored catalog.
     "unanswered_requests": _stream(requests.unanswered_requests_stream),
     "answer_file_requests": _stream(_answer),

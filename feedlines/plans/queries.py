@@ -13,7 +13,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlines.operators import files, latency, model, payroll, quality, ratings, stocks, text
+from feedlines.operators import (
+    files,
+    latency,
+    model,
+    payroll,
+    phrases,
+    quality,
+    ratings,
+    stocks,
+    text,
+)
 from feedlines.sources import lines as line_tables
 from feedlines.session import join_path, scratch_path
 from feedlines.sources import records as rec
@@ -390,6 +400,11 @@ def employee_sector_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payroll.employee_sector_moves(salaries(spark, tables_dir))
 
 
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases that at least a thousandth of the corpus's lines hold."""
+    return phrases.frequent_phrases(_text(spark, tables_dir))
+
+
 def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten words that set each document apart."""
     return text.document_keywords(_text(spark, tables_dir))

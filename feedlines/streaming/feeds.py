@@ -50,10 +50,10 @@ def streaming_daily_rating_counts(spark: SparkSession, landing: str, work: str,
     checkpoint, table, _ = _paths(work)
     records = rec.rating_records(line_stream(spark, landing, files_per_batch))
     totals = records.groupBy("date").agg(F.count("*").alias("n_ratings"),
-                                         F.sum("rating").alias("rating_sum"))
+                                         F.sum(F.col("rating").cast("decimal(20,0)")).alias("rating_sum"))
     run_until_caught_up(totals, checkpoint, lambda b, i: upsert_batch(b, i, table, ["date"]))
     current = read_upserts(spark, table, ["date"],
-                           "date string, n_ratings bigint, rating_sum bigint")
+                           "date string, n_ratings bigint, rating_sum decimal(30,0)")
     return current.select("date", "n_ratings",
                           (F.col("rating_sum").cast("double") / F.col("n_ratings"))
                           .alias("avg_rating"))

@@ -28,8 +28,10 @@ def test_row_mapper_reproduces_word_count(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_group_reducer_reproduces_stable_stocks(spark, scale):
     folder = data_dir(scale)
-    got = sorted(map(tuple, custom_jobs.custom_group_reducer(spark, folder).collect()))
-    assert got == sorted(map(tuple, q.stable_stocks(spark, folder).collect()))
+    want = sorted(map(tuple, q.stable_stocks(spark, folder).collect()))
+    for block_rows in (1 << 20, 1000):
+        got = custom_jobs.custom_group_reducer(spark, folder, block_rows)
+        assert sorted(map(tuple, got.collect())) == want
 
 
 def test_chained_steps_reproduce_busiest_day(spark):

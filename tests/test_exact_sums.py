@@ -2,6 +2,7 @@ import pytest
 
 from feedlines.functions.aggregates import exact_price_total, exact_sum, mean
 from feedlines.operators import payroll, stocks
+from feedlines.streaming import feeds
 
 QUOTES = "seq long, company string, price double, date string"
 
@@ -31,3 +32,15 @@ def test_price_totals_out_of_decimal_range(spark):
     assert got == {"2020-01-01": 1e30, "2020-01-02": float("inf"), "2020-01-03": -2.5, "2020-01-04": 1e17}
     assert stocks.black_day(frame).first().date == "2020-01-03"
     assert frame.where("seq = 0").agg(exact_price_total("price").alias("t")).first().t.value is None
+
+
+def test_means_of_very_large_numbers(spark, scratch):
+    large = 9 * 10**18
+    salaries = spark.createDataFrame([("e", "s", large), ("e", "s", large), ("f", "s", large - 2**12)],
+                                     "employee_id string, sector string, salary long")
+    assert [tuple(r) for r in payroll.top_paid_employees_by_sector(salaries).orderBy("rank").collect()] == [
+        ("s", 1, "e", 9e18), ("s", 2, "f", 9e18 - 2**12)]
+    lines = [(i, "f", f"u,m,{large},drama,2020-01-01") for i in range(3)]
+    spark.createDataFrame(lines, "seq long, source string, line string").write.parquet(f"{scratch}/in")
+    got = feeds.streaming_daily_rating_counts(spark, f"{scratch}/in", f"{scratch}/work")
+    assert [tuple(r) for r in got.collect()] == [("2020-01-01", 3, 9e18)]
