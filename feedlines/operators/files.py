@@ -147,14 +147,15 @@ _PARTS = MOST_EDITS + 2
 
 def _part(name: Column, length: Column, number: Column, moved: Column) -> Column:
     """Part ``number`` of a name of ``length`` characters, looked up ``moved`` characters further left."""
-    start = F.floor(length * number / _PARTS).cast("int")
-    size = F.floor(length * (number + 1) / _PARTS).cast("int") - start
-    at = start - moved
-    return F.when((at >= 0) & (at + size <= F.length(name)), F.substring(name, at + 1, size))
+    def bound(n: Column) -> Column:
+        return F.call_function("div", length * n, F.lit(_PARTS)).cast("int") - moved
 
+    start, end = bound(number), bound(number + 1)
+    return F.when((start >= 0) & (end <= F.length(name)), F.substring(name, start + 1, end - start))
 
-def _name_keys(name: Column, edits: int) -> Column:
-    """Keys of a name. One with ``edits`` shares a key with every name that these edits lead to.
+
+def _with_name_keys(names: DataFrame, column: str, edits: int) -> DataFrame:
+    """Each name once for every key (``_key``) that it has. Names ``edits`` apart share one at least.
 
     A key is a length, and two parts of a name of that length. Edits before, between and after the two
     parts may change the length and move the parts.
@@ -165,14 +166,12 @@ def _name_keys(name: Column, edits: int) -> Column:
     choices = F.array(*(F.struct(*(F.lit(n).alias(c) for c, n in zip(
         ("one", "other", "first", "second", "longer"), (i, j, before, before + between, before + between + after))))
         for before, between, after in moves for i in range(_PARTS) for j in range(i + 1, _PARTS)))
-
-    def key(choice: Column) -> Column:
-        length = F.length(name) + choice["longer"]
-        parts = (_part(name, length, choice["one"], choice["first"]), _part(name, length, choice["other"], choice["second"]))
-        return F.when((length >= 0) & parts[0].isNotNull() & parts[1].isNotNull(), F.xxhash64(
-            length, choice["one"], choice["other"], *parts))
-
-    return F.array_distinct(F.array_compact(F.transform(choices, key)))
+    name, choice = F.col(column), F.col("_choice")
+    length = F.length(name) + choice["longer"]
+    # Null where a part lies outside the name.
+    key = F.concat(length, F.lit("/"), choice["one"], choice["other"], F.lit("/"), _part(
+        name, length, choice["one"], choice["first"]), F.lit("/"), _part(name, length, choice["other"], choice["second"]))
+    return names.select("*", F.explode(choices).alias("_choice")).withColumn("_key", key).drop("_choice")
 
 
 def suggest_file_names(requests: DataFrame, entries: DataFrame) -> DataFrame:
@@ -186,8 +185,7 @@ def suggest_file_names(requests: DataFrame, entries: DataFrame) -> DataFrame:
     asked = missing.select("root", "name").distinct().withColumn("_asked", F.lower("name"))
     stored = files_only(entries).select("root", F.col("name").alias("suggestion")).distinct().withColumn(
         "_stored", F.lower("suggestion"))
-    met = asked.withColumn("_key", F.explode(_name_keys(F.col("_asked"), MOST_EDITS))).join(
-        stored.withColumn("_key", F.explode(_name_keys(F.col("_stored"), 0))), ["root", "_key"])
+    met = _with_name_keys(asked, "_asked", MOST_EDITS).join(_with_name_keys(stored, "_stored", 0), ["root", "_key"])
     near = met.select("root", "name", "suggestion", F.levenshtein("_asked", "_stored", MOST_EDITS).alias("distance"))
     close = near.where("distance >= 0").distinct()
     place = F.rank().over(Window.partitionBy("root", "name").orderBy("distance"))
