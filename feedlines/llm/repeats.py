@@ -1,15 +1,12 @@
-"""Removing passages that repeat anywhere in a corpus, by sorting suffixes to a limited depth.
+"""Removing passages that repeat anywhere in a corpus, by grouping windows of the text by hash.
 
-All suffixes of all texts would be sorted by their first ``length`` bytes; suffixes that stay
-equal to that depth are the repeated passages. The sort goes from the most significant digit on,
-and suffixes that have become unique leave it early:
+Every passage of ``length`` bytes is a window. Equal windows are found in three steps, each of which
+leaves out those that have become unique:
 
-1. The first digit is the window's smallest n-gram by hash. Neighbouring windows mostly share it,
+1. Windows are grouped by their smallest n-gram by hash. Neighbouring windows mostly share it,
    so one row stands for all of them, and few bytes move.
-2. The second digit is all text that those windows cover. Where it is equal, all are repeated.
-3. Where only the first digit is equal, each window is compared by itself.
-
-Digits are compared by hashes, so groups come out in no particular order.
+2. They are grouped by all text that those windows cover. Where it is equal, all are repeated.
+3. Where only the smallest n-gram is equal, each window is compared by itself.
 """
 
 from __future__ import annotations
