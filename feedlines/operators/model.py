@@ -111,7 +111,7 @@ def train_and_predict(records: DataFrame, model_dir: str) -> DataFrame:
         "seq", "user_id", "movie_id", "rating", "prediction")
 
 
-def _ranked(movies: DataFrame) -> DataFrame:
+def rank_movies(movies: DataFrame) -> DataFrame:
     """Movies numbered from the best: movie_id, points (thousandths of bias) and place.
 
     Movies are counted by points and a slice of their hashed ids first, so that no task sorts all
@@ -128,29 +128,44 @@ def _ranked(movies: DataFrame) -> DataFrame:
         "movie_id", "points", (F.col("before") + within).alias("place"))
 
 
+def best_of_others(known: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best movies outside ``known`` (user_id, movie_id; no pair twice), best first:
+    user_id, pos (from 0), movie_id, points, place.
+
+    Movies have one order for all users. So a user's n-th other movie stands n places after the
+    start, plus one for each known movie with fewer than n others before it. No user meets every
+    movie.
+    """
+    known = known.join(ranked, "movie_id")
+    others = F.col("place") - F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
+    places = known.select("user_id", others.alias("others")).groupBy("user_id").agg(
+        F.array(*(n + F.count_if(F.col("others") < n) for n in range(1, k + 1))).alias("places"))
+    return places.select("user_id", F.posexplode("places").alias("pos", "place")).join(
+        ranked, "place").select("user_id", "pos", "movie_id", "points", "place")
+
+
+def fit_saved_order(train: DataFrame, model_dir: str, movie_reg: float) -> tuple[BiasModel, DataFrame]:
+    """The model fitted on ``train`` and its movies in order, both saved under ``model_dir``."""
+    spark = train.sparkSession
+    fit_bias_model(train, join_path(model_dir, "fit"), movie_reg=movie_reg).save(
+        join_path(model_dir, "model"))
+    model = BiasModel.load(spark, join_path(model_dir, "model"))
+    ranked_path = join_path(model_dir, "ranked")
+    rank_movies(model.movie_bias).write.mode("overwrite").parquet(ranked_path)
+    return model, spark.read.parquet(ranked_path)
+
+
 def recommend_movies(records: DataFrame, model_dir: str, k: int = 10,
                      movie_reg: float = 30.0) -> DataFrame:
     """The ``k`` best movies that each user has not rated: user_id, rank, movie_id, score.
 
     Learns from the records that are not held out and saves the model under ``model_dir``. The high
-    ``movie_reg`` favours movies that many users liked. Movies have one order for all users.
-    So a user's n-th unrated movie stands n places after the start, plus one for each rated
-    movie with fewer than n unrated ones before it. No user meets every movie.
+    ``movie_reg`` favours movies that many users liked.
     """
     train = on_scale(records).filter(~held_out())
-    fit_bias_model(train, join_path(model_dir, "fit"), movie_reg=movie_reg).save(
-        join_path(model_dir, "model"))
-    model = BiasModel.load(records.sparkSession, join_path(model_dir, "model"))
-    ranked_path = join_path(model_dir, "ranked")
-    _ranked(model.movie_bias).write.mode("overwrite").parquet(ranked_path)
-    ranked = records.sparkSession.read.parquet(ranked_path)
-
-    rated = train.select("user_id", "movie_id").distinct().join(ranked, "movie_id")
-    unrated = F.col("place") - F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
-    places = rated.select("user_id", unrated.alias("unrated")).groupBy("user_id").agg(
-        F.array(*(n + F.count_if(F.col("unrated") < n) for n in range(1, k + 1))).alias("places"))
-    chosen = places.select("user_id", F.posexplode("places").alias("pos", "place"))
-    return chosen.join(ranked, "place").join(model.user_bias, "user_id").select(
+    model, ranked = fit_saved_order(train, model_dir, movie_reg)
+    chosen = best_of_others(train.select("user_id", "movie_id").distinct(), ranked, k)
+    return chosen.join(model.user_bias, "user_id").select(
         "user_id", (F.col("pos") + 1).alias("rank"), "movie_id",
         (model.global_mean + F.col("user_bias") + F.col("points") / 1000).alias("score"))
 

@@ -22,6 +22,7 @@ from feedlines.operators import (
     quality,
     ratings,
     stocks,
+    taste,
     text,
 )
 from feedlines.sources import lines as line_tables
@@ -315,6 +316,11 @@ def recommend_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.recommend_movies(ratings_of(spark, tables_dir), scratch_path(spark, "recommendations"))
 
 
+def recommend_movies_by_taste(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten movies for every user that people with their taste like."""
+    return taste.recommend_by_taste(ratings_of(spark, tables_dir), scratch_path(spark, "taste"))
+
+
 def rating_prediction_model(spark: SparkSession, tables_dir: str,
                             model_dir: str | None = None) -> DataFrame:
     """Fit the bias model on records whose seq is not a multiple of 10, save it, and
