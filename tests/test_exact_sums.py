@@ -1,3 +1,6 @@
+import random
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 
 from feedlines.functions.aggregates import exact_price_total, exact_sum, mean
@@ -24,6 +27,17 @@ def test_price_totals_keep_every_decimal(spark):
     assert stocks.black_day(many).first().total_price == 12000.00000002
 
 
+def test_price_totals_against_decimals(spark):
+    rng = random.Random(3)
+    prices = [(g, rng.choice([-1, 1]) * round(10 ** rng.uniform(-7, 7 + g), rng.randint(0, 2 + 2 * g)))
+              for g in range(5) for _ in range(400)]
+    prices += [(5, 1e7), (5, 9999999.99999999), (5, -0.0), (5, 1e-8), (6, 1e-9), (6, 4e-9)]
+    got = spark.createDataFrame(prices, "g int, price double").groupBy("g").agg(exact_price_total("price").alias("t"))
+    want = {g: sum(Decimal(repr(p)) for h, p in prices if h == g) for g in range(7)}
+    assert {r.g: r.t.exact for r in got.collect()} == {
+        g: total.quantize(Decimal("1e-8"), ROUND_HALF_UP) for g, total in want.items()}
+
+
 def test_price_totals_out_of_decimal_range(spark):
     rows = [(1, "A", 1e30, "2020-01-01"), (2, "A", float("inf"), "2020-01-02"), (3, "A", -2.5, "2020-01-03"),
             (4, "A", 99999999999999999.5, "2020-01-04"), (5, "A", 1.0, "2020-01-01")]
