@@ -22,6 +22,11 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, UPPER, UPPER.lower()), path
 
 
+def _labels(host: str) -> Column:
+    """Number of parts between the dots of a host."""
+    return F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+
+
 def _word_and_bits() -> tuple[Column, Column]:
     """Where the filter keeps the key ``_key``: the word, and four bits within it."""
     bits = " | ".join(f"shiftleft(1L, cast(shiftright(_key, {6 * i}) & 63 as int))" for i in range(4))
@@ -57,11 +62,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id",
         F.col("host").alias("_host"), F.col("path").alias("_prefix"),
         F.col("verdict").alias("_verdict"), F.xxhash64("host", "path").alias("_key"))
     lengths = listed.agg(F.collect_set(F.length("_prefix"))).scalar()
+    # Only hosts with as many labels as some rule's host are worth a look.
+    depths = listed.agg(F.collect_set(_labels("_host"))).scalar()
 
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    keys = (judged.select("host", "path", F.explode(suffixes).alias("_host"))
+    keys = (judged.select("host", "path", F.explode(depths).alias("_depth"))
+            .where(F.col("_depth") <= _labels("host"))
+            .select("host", "path", F.expr("substring_index(host, '.', -_depth)").alias("_host"))
             .select("*", F.explode(lengths).alias("_length"))
             .where(F.col("_length") <= F.length("path"))
             .select("host", "path", "_host",

@@ -6,7 +6,8 @@ from tests.conftest import data_dir
 
 URLS = [None, "", "no address", "http://", "HTTP://A.EXAMPLE.net/en/x?y=/z", "http://example.net/EN/",
         "https://notexample.com/de/", "https://example.com/de/#x", "https://example.com/de", "x://net",
-        "x://net/", "a://b://example.com/de/", "http://É.org/fr/1", "http://sub.a.org/fr/", "http://org/fr/\n"]
+        "x://net/", "a://b://example.com/de/", "http://É.org/fr/1", "http://sub.a.org/fr/", "http://org/fr/\n",
+        "http://" + "a." * 50_000 + "example.com/de/", "http://example.com./de/", "http://.net/"]
 
 
 def expected(url):
