@@ -17,6 +17,7 @@ from feedlines.functions.words import (
     normalize_words,
     split_words,
 )
+from feedlines.session import scratch_path
 
 DISTINCT_LG_K = 16  # HLL sketch size for the vocabulary: about 0.4% relative standard error.
 
@@ -64,7 +65,10 @@ def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     The score is n * ln(documents / documents with the word), rounded to 9 places; equal scores
     go by code-point order of the word. Words are normalised as in :func:`word_count_normalized`.
     """
-    counts = _fold_words(word_count_by_source(lines))
+    # Three steps need the counts, so they are written once: the text is read and folded a single time.
+    spark, path = lines.sparkSession, scratch_path(lines.sparkSession, "document_words")
+    _fold_words(word_count_by_source(lines)).write.parquet(path)
+    counts = spark.read.parquet(path)
     spread = counts.groupBy("word").agg(F.count("*").alias("_holders"))
     documents = counts.agg(F.count_distinct("source")).scalar()
     score = F.round(F.col("n") * F.ln(documents / F.col("_holders")), 9)

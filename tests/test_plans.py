@@ -62,6 +62,11 @@ def test_scans_read_only_the_line_column(spark, capsys, name):
     assert schemas and all(s == "ReadSchema: struct<line:string>" for s in schemas)
 
 
+def test_keywords_read_and_fold_the_text_once(spark, capsys):
+    plan = plan_of(q.document_keywords(spark, data_dir("sf0.001")), capsys, mode="formatted")
+    assert "text_lines" not in plan and "ArrowEvalPython" not in plan
+
+
 ORDER_FREE = [
     ("stable_stocks", lambda r: stocks.stable_stocks(r, block_rows=64)),
     ("stable_stocks_by_date", lambda r: stocks.stable_stocks(r, chronological=True,
