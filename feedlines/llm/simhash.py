@@ -151,7 +151,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
     ``max_bits`` is 0, 1 or 2: the code keys guarantee no more. Returns one row per input row:
     the id, fingerprint (16 hex digits) and component_id, the smallest id of its group. Null and
     blank texts share fingerprint zero. Rows that repeat an id get a row each. Ids are integers;
-    a null id takes part in a group and can't name it, unless the whole group is without ids.
+    a null id takes part in the group of its fingerprint and can't name it. A fingerprint that only
+    rows without an id have is linked with no other, and its component_id is null.
     """
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
