@@ -10,6 +10,8 @@ or a path.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,7 +98,14 @@ def _ancestors(entries: DataFrame) -> DataFrame:
         lambda i: F.when(i == 0, F.col("root")).otherwise(
             F.concat_ws("/", F.col("root"), F.array_join(F.slice(parts, 1, i), "/"))),
     )
-    return entries.select("kind", "size_bytes", F.explode(prefixes).alias("ancestor"))
+    return entries.select("*", F.explode(prefixes).alias("ancestor"))
+
+
+def _directories(entries: DataFrame) -> DataFrame:
+    """Every directory and every root: root, path, depth."""
+    roots = entries.select("root").distinct().select(
+        "root", F.col("root").alias("path"), F.lit(0).alias("depth"))
+    return entries.filter(F.col("kind") == "dir").select("root", "path", "depth").unionByName(roots)
 
 
 def directory_sizes(entries: DataFrame) -> DataFrame:
@@ -112,10 +121,7 @@ def directory_sizes(entries: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(is_file, F.col("size_bytes"))), F.lit(0)).alias("total_bytes"),
         F.count(F.when(F.col("kind") == "dir", 1)).alias("n_subdirs"),
     )
-    dirs = entries.filter(F.col("kind") == "dir").select("root", "path", "depth")
-    roots = entries.select("root").distinct().select(
-        "root", F.col("root").alias("path"), F.lit(0).alias("depth"))
-    every_dir = dirs.unionByName(roots)
+    every_dir = _directories(entries)
     joined = every_dir.join(totals, every_dir["path"] == totals["ancestor"], "left")
     return joined.select(
         "root", "path", F.col("depth").cast("int"),
@@ -125,6 +131,26 @@ def directory_sizes(entries: DataFrame) -> DataFrame:
     )
 
 
+def stale_directories(entries: DataFrame, unchanged: timedelta = timedelta(days=730)) -> DataFrame:
+    """Whole directories without a newer file, to archive: root, path, n_files, total_bytes, last_modified.
+
+    All files beneath such a directory were modified more than ``unchanged`` before the newest file of
+    the catalog. A file without a time may be new. Only the topmost of nested directories are given.
+    """
+    stored = files_only(entries)
+    newest = stored.agg(F.max(F.unix_micros("modified_at"))).scalar()
+    totals = _ancestors(stored).groupBy("ancestor").agg(
+        F.count("*").alias("n_files"), F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("total_bytes"),
+        F.max("modified_at").alias("last_modified"), F.count("modified_at").alias("_dated"))
+    old = totals.where((F.col("_dated") == F.col("n_files")) & (
+        F.unix_micros("last_modified") < newest - unchanged // timedelta(microseconds=1)))
+    stale = _directories(entries).join(old.withColumnRenamed("ancestor", "path"), "path")
+    nested = _ancestors(stale.where("depth > 0").select("root", "path", "depth")).join(
+        stale.select(F.col("path").alias("ancestor")), "ancestor", "left_semi")
+    return stale.join(nested.select("path"), "path", "left_anti").select(
+        "root", "path", "n_files", "total_bytes", "last_modified")
+
+
 def file_extension(name) -> F.Column:
     """Lower-cased text after the last '.', or '' when that '.' is first or last (or absent)."""
     n = F.col(name) if isinstance(name, str) else name

@@ -1,18 +1,20 @@
-"""How long callers of the file service wait for a reply."""
+"""How long callers of the file service wait for a reply, and how many wait at once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COARSE = 1 << 20  # microseconds, or about a second
+SECOND = 10**6  # microseconds
+HOUR = 3600 * SECOND
 
 
 def latencies(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """One row per request_id: method and ``micros`` until its first reply that isn't earlier.
+    """One row per request_id: method, received_at and ``micros`` until its first reply that isn't earlier.
 
     NULL for requests without a time or without such a reply. Redelivered requests count once.
     """
@@ -21,7 +23,7 @@ def latencies(requests: DataFrame, replies: DataFrame) -> DataFrame:
     waited = F.unix_micros("replied_at") - F.unix_micros("received_at")
     answered = asked.join(replies.select("correlation_id", "replied_at"), "correlation_id").filter(
         F.col("replied_at") >= F.col("received_at")).groupBy("request_id").agg(F.min(waited).alias("micros"))
-    return asked.select("request_id", "method").join(answered, "request_id", "left")
+    return asked.select("request_id", "method", "received_at").join(answered, "request_id", "left")
 
 
 def exact_percentiles(values: DataFrame, key: str, value: str, shares: Sequence[float]) -> DataFrame:
@@ -57,3 +59,46 @@ def request_latency_by_method(requests: DataFrame, replies: DataFrame) -> DataFr
     return totals.join(middle, "method", "left").select(
         "method", "n_requests", "n_timed", "mean_seconds", (F.col("p0") / 1e6).alias("median_seconds"),
         (F.col("p1") / 1e6).alias("p95_seconds"), "max_seconds")
+
+
+def _start_of(moment: Column, unit: int) -> Column:
+    return moment - F.pmod(moment, F.lit(unit))
+
+
+def peak_waiting_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per hour, the most requests that wait at the same moment, and the first such moment:
+    hour, peak_waiting, peak_at. Hours without waiting requests are left out.
+
+    A request waits from its arrival until just before its first reply. Arrivals and replies are added
+    up within each second, then seconds within each hour, then hours, so a busy hour is spread over
+    many tasks and only one row per hour is scanned in a single task.
+    """
+    start = F.unix_micros("received_at")
+    end = start + F.col("micros")
+    # The start of an hour is a moment of its own, for those who wait already then.
+    changes = F.array(*(F.struct(at.alias("at"), F.lit(n).cast("long").alias("n")) for at, n in (
+        (start, 1), (end, -1), (_start_of(start, HOUR), 0), (_start_of(end, HOUR), 0))))
+    moments = latencies(requests, replies).where("micros > 0").select(F.inline(changes)).groupBy("at").agg(
+        F.sum("n").alias("n")).withColumn("second", _start_of(F.col("at"), SECOND))
+
+    level = F.sum("n").over(Window.partitionBy("second").orderBy("at"))
+    seconds = moments.withColumn("level", level).groupBy("second").agg(
+        F.sum("n").alias("n"), F.max("level").alias("peak"),
+        F.min(F.struct(-F.col("level"), "at"))["at"].alias("at")).withColumn("hour", _start_of(F.col("second"), HOUR))
+
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum("n").over(before.partitionBy("hour").orderBy("second")), F.lit(0))
+    hours = seconds.withColumn("peak", F.col("peak") + earlier).groupBy("hour").agg(
+        F.sum("n").alias("n"), F.max("peak").alias("peak"), F.min(F.struct(-F.col("peak"), "at"))["at"].alias("at"))
+
+    carried = F.coalesce(F.sum("n").over(before.orderBy("hour")), F.lit(0))
+    following = F.lead("hour").over(Window.orderBy("hour"))
+    hours = hours.select("hour", "at", (F.col("peak") + carried).alias("peak"), (F.col("n") + carried).alias("left"),
+                         (following - HOUR).alias("until"))
+    # Hours in which nobody comes or goes, but some wait.
+    quiet = hours.where("left > 0 AND until > hour").select(
+        F.explode(F.sequence(F.col("hour") + HOUR, "until", F.lit(HOUR))).alias("hour"), F.col("left").alias("peak"))
+    every = hours.select("hour", "peak", "at").unionByName(quiet.withColumn("at", F.col("hour")))
+    return every.where("peak > 0").select(
+        F.timestamp_micros("hour").alias("hour"), F.col("peak").alias("peak_waiting"),
+        F.timestamp_micros("at").alias("peak_at"))

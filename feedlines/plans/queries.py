@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlines.operators import (
+    fairness,
     files,
     latency,
     model,
@@ -387,6 +388,11 @@ def directory_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.directory_sizes(_entries(spark, tables_dir))
 
 
+def stale_directories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole directories in which no file changed for two years."""
+    return files.stale_directories(_entries(spark, tables_dir))
+
+
 def file_extension_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.file_extension_summary(_entries(spark, tables_dir))
 
@@ -422,6 +428,17 @@ def request_latency_by_method(spark: SparkSession, tables_dir: str) -> DataFrame
     return latency.request_latency_by_method(_requests(spark, tables_dir), replies)
 
 
+def peak_waiting_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many callers wait at the same time, hour by hour."""
+    replies = line_tables.read_table(spark, tables_dir, "lookup_replies")
+    return latency.peak_waiting_requests(_requests(spark, tables_dir), replies)
+
+
+def fair_movie_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies scored as if all users were equally generous."""
+    return fairness.fair_movie_scores(ratings_of(spark, tables_dir), scratch_path(spark, "fair_movie_scores"))
+
+
 def load_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record tables and rejected lines of all feeds in the shared folder, and their counts."""
     return rec.load_feed_records(_feeds(spark, tables_dir), scratch_path(spark, "feed_records"))
