@@ -33,32 +33,48 @@ def mean(col: str | Column) -> Column:
     return F.try_divide(exact_sum(col).cast("double"), F.count(col))
 
 
-def exact_price_total(col: str | Column) -> Column:
-    """Sum of a double column, added exactly, then rounded to 8 decimals: a struct that sorts.
+def price_sums(col: str | Column) -> dict[str, Column]:
+    """Sums over a double column that give its exact total by :func:`price_total`.
 
-    Each double stands for its shortest decimal text (0.1 stays 0.1), so the result doesn't depend on
-    how rows are partitioned. Numbers below 10**7 with up to 8 decimals, as most prices are, add up
-    as whole hundred-millionths. For others, whole and fractional parts are added separately as
-    decimals, and fractions are kept to 18 places. Where a number of 10**20 or more, or an infinite
-    one, takes part, or the total has over 29 whole digits, ``exact`` is null and ``value`` is the
-    ordinary double sum.
+    They can be stored and added up with those of other rows first.
     """
     c = F.col(col) if isinstance(col, str) else col
     fits = F.abs(c) < 1e20
     # Below 10**15 parts, a double that gives the number back has no shorter text.
     parts = F.rint(c * 1e8)
     plain = (F.abs(c) < 1e7) & (parts / 1e8 == c)
-    unit = F.lit(10**8).cast("decimal(9,0)")
-    plain_total = F.coalesce(exact_sum(F.when(plain, parts)), F.lit(0).cast("decimal(38,0)"))
-    plain_rest = plain_total % unit
-    plain_whole = ((plain_total - plain_rest).cast("decimal(38,0)") / unit).cast("decimal(29,0)")
-
     number = F.when(fits & ~plain, c).cast("decimal(38,18)")
     fraction = (number % F.lit(1).cast("decimal(1,0)")).cast("decimal(18,18)")
-    whole = F.coalesce(F.sum((number - fraction).cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)"))
-    fractions = F.coalesce(F.round(F.sum(fraction), 8), F.lit(0)).cast("decimal(19,8)") + (
+    return {
+        "plain": F.coalesce(exact_sum(F.when(plain, parts)), F.lit(0).cast("decimal(38,0)")),
+        "whole": F.coalesce(F.sum((number - fraction).cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)")),
+        "fraction": F.coalesce(F.sum(fraction), F.lit(0).cast("decimal(28,18)")),
+        "unfit": F.count_if(~fits),
+        "rough": F.sum(c),
+    }
+
+
+def price_total(sums: dict[str, Column]) -> Column:
+    """The total that belongs to ``price_sums``, as in :func:`exact_price_total`."""
+    unit = F.lit(10**8).cast("decimal(9,0)")
+    plain_rest = sums["plain"] % unit
+    plain_whole = ((sums["plain"] - plain_rest).cast("decimal(38,0)") / unit).cast("decimal(29,0)")
+    fractions = F.round(sums["fraction"], 8).cast("decimal(19,8)") + (
         plain_rest.cast("decimal(9,0)") * F.lit("0.00000001").cast("decimal(8,8)")).cast("decimal(9,8)")
     # 29 whole digits, a carry and the decimals fill Spark's 38; with more, the scale would shrink.
-    total = (whole + plain_whole).try_cast("decimal(29,0)") + fractions.cast("decimal(20,8)")
-    total = F.when(F.bool_and(fits), total)
-    return F.struct(F.coalesce(total.cast("double"), F.sum(c)).alias("value"), total.alias("exact"))
+    total = (sums["whole"] + plain_whole).try_cast("decimal(29,0)") + fractions.cast("decimal(20,8)")
+    total = F.when((sums["unfit"] == 0) & sums["rough"].isNotNull(), total)
+    return F.struct(F.coalesce(total.cast("double"), sums["rough"]).alias("value"), total.alias("exact"))
+
+
+def exact_price_total(col: str | Column) -> Column:
+    """Sum of a double column, added exactly, then rounded to 8 decimals: a struct that sorts.
+
+    Each double stands for its shortest decimal text (0.1 stays 0.1), so the result doesn't depend on
+    how rows are partitioned. Numbers below 10**7 with up to 8 decimals, as most prices are, add up
+    as whole hundred-millionths. For others, whole and fractional parts are added separately as
+    decimals, and fractions are kept to 18 places. Where a number of 10**20 or more, or an infinite
+    one, takes part, or the total has over 29 whole digits, ``exact`` is null and ``value`` is the
+    ordinary double sum.
+    """
+    return price_total(price_sums(col))

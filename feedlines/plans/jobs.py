@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlines.operators import payroll, ratings, stocks, text
 from feedlines.plans import queries
+from feedlines.plans.deliveries import apply_new_files
 from feedlines.session import build_session, join_path, scratch_path
 from feedlines.sources import records as rec
 from feedlines.sources.catalog import walk_trees
@@ -119,6 +120,11 @@ def _run_all(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
     queries.run_record_jobs({feed: read_text_lines(spark, path) for feed, path in _by_feed(inputs).items()}, output)
 
 
+def _apply_new(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
+    """Files that weren't there at the last run, applied to the stored results of all record jobs."""
+    apply_new_files(spark, _by_feed(inputs), output)
+
+
 def _stream(job: Callable[..., DataFrame]) -> FolderJob:
     """All that landed in the input folders since the last run; ``<output>/result`` is then current."""
     def run(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
@@ -145,6 +151,7 @@ FOLDER_JOBS: dict[str, FolderJob] = {
     # Inputs as feed=path, with the feeds salary, quote and rating.
     "load_feed_records": _load_feeds,
     "run_all_jobs": _run_all,
+    "apply_new_delivery": _apply_new,
     "load_growing_files": lambda spark, inputs, output: load_growing_files(spark, _by_feed(inputs), output),
     "load_salary_lines": _load("salary", rec.salary_records),
     "load_quote_lines": _load("quote", rec.quote_records),

@@ -32,7 +32,7 @@ def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str],
-                    recursive: bool = True) -> DataFrame:
+                    recursive: bool = True, files: Sequence[str] | None = None) -> DataFrame:
     """Scan text files into a line table, in one pass.
 
     Every line is kept: blank lines, repeats, leading and trailing blanks; lines end at
@@ -40,7 +40,7 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str],
     (file names are expected to sort in order of arrival) and lines in file order. ``seq`` is a
     line's place in that order: a struct of its file, the start of its file split and its number
     within the task that reads the split. It sorts like a number and needs no count of the
-    lines before it.
+    lines before it. With ``files``, names as in ``source``, no other files are opened.
     """
     reader = spark.read.option("lineSep", "\n")
     if recursive:
@@ -49,7 +49,10 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str],
     source = F.col("_metadata.file_path")
     place = F.struct(source.alias("source"), F.col("_metadata.file_block_start").alias("block_start"),
                      F.monotonically_increasing_id().alias("row_id"))
-    return reader.text(path_list).select(
+    found = reader.text(path_list)
+    if files is not None:
+        found = found.where(source.isin(*files))
+    return found.select(
         place.alias("seq"), source.alias("source"), F.col("value").alias("line"))
 
 
