@@ -161,6 +161,7 @@ FOLDER_JOBS: dict[str, FolderJob] = {
     "streaming_daily_rating_counts": _stream(feeds.streaming_daily_rating_counts),
     "streaming_price_extremes": _stream(feeds.streaming_price_extremes),
     "streaming_stable_stocks": _stream(feeds.streaming_stable_stocks),
+    "price_fall_alerts": _stream(feeds.price_fall_alerts_stream),
     "request_counts_per_minute": _stream(requests.request_counts_per_minute),
     "request_bursts": _stream(requests.request_bursts_stream),
     # Two inputs: requests and replies, or requests and the folder of a stored catalog.

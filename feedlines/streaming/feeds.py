@@ -1,4 +1,4 @@
-"""Streaming word counts, daily rating counts, stable stocks and price extremes.
+"""Streaming word counts, daily rating counts, stable stocks, price extremes and price falls.
 
 Each job consumes a landing folder of line-table files (see :mod:`feedlines.streaming.tables`),
 keeps its running result in Spark's checkpointed state or in a summary of each micro-batch, and
@@ -8,11 +8,14 @@ stopped at any point resumes from its checkpoint without counting anything twice
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlines.functions.sequences import block_trends, join_trends, merge_trends, seq_blocks
 from feedlines.operators import stocks
+from feedlines.operators.custom import reduce_groups
 from feedlines.operators.text import words
 from feedlines.session import join_path
 from feedlines.sources import records as rec
@@ -20,6 +23,7 @@ from feedlines.streaming import tables
 from feedlines.streaming.tables import (
     current_versions,
     line_stream,
+    read_batches,
     read_upserts,
     run_until_caught_up,
     upsert_batch,
@@ -114,3 +118,49 @@ def streaming_stable_stocks(spark: SparkSession, landing: str, work: str,
     verdict = join_trends(trends, ["company"], ["batch", "_block0"])
     return verdict.filter("ok").select("company",
                                        F.lit(stocks.STABLE_STATUS).alias("status"))
+
+
+_ALERTS = "seq bigint, company string, date string, price double, high double"
+
+
+def price_fall_alerts_stream(spark: SparkSession, landing: str, work: str, files_per_batch: int | None = None,
+                             share: float = 0.75) -> DataFrame:
+    """Quotes at which a company has fallen to ``share`` of its high or below: seq, company, date, price, high.
+
+    The high is the highest price since the company's last alert, whose own price is the first to
+    count. Only a high above 0 can raise an alert. Quotes must land in seq order.
+
+    Whether a quote raises an alert depends on the alerts before it, so a company's quotes of one
+    micro-batch pass through one task, in order and without being held in memory.
+    ``files_per_batch`` bounds their number. Highs are carried from batch to batch in ``<work>/highs``.
+    """
+    checkpoint, table, _ = _paths(work)
+    highs = join_path(work, "highs")
+
+    def watch(key: tuple, quotes: Iterator[dict]) -> Iterator[tuple]:
+        high = None
+        for quote in quotes:
+            price = quote["price"]
+            if high is not None and high > 0 and price <= share * high:
+                yield quote["seq"], *key, quote["date"], price, high
+                high = price
+            else:
+                high = price if high is None else max(high, price)
+        yield None, *key, None, None, high
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        quotes = batch.select("company", "seq", "date", "price")
+        # A company's high so far comes first, as a quote without seq.
+        known = read_upserts(session, highs, ["company"], "company string, high double", before=batch_id).join(
+            quotes.select("company").distinct(), "company", "left_semi").select(
+            "company", F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("date"),
+            F.col("high").alias("price"))
+        upsert_batch(reduce_groups(known.unionByName(quotes), ["company"], watch, _ALERTS, order_by=["seq"]),
+                     batch_id, table)
+        written = session.read.schema(_ALERTS).parquet(join_path(table, f"batch={batch_id}"))
+        upsert_batch(written.where("seq IS NULL").select("company", "high"), batch_id, highs, ["company"])
+
+    run_until_caught_up(rec.quote_records(line_stream(spark, landing, files_per_batch)), checkpoint, alert,
+                        output_mode="append")
+    return read_batches(spark, table, _ALERTS).where("seq IS NOT NULL").drop("batch")

@@ -57,13 +57,16 @@ def read_batches(spark: SparkSession, table: str, schema: str | StructType | Non
         return spark.createDataFrame([], schema)
 
 
-def current_versions(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """The last finished merge of an upsert table and all batches after it.
+def current_versions(spark: SparkSession, table: str, schema: str | None = None,
+                     before: int | None = None) -> DataFrame:
+    """The last finished merge of an upsert table and all batches after it, up to the one ``before``.
 
     A merge is known to be finished once a later batch has rows: one that was cut short is
     written again, with its batch, before the stream goes on.
     """
     batches = read_batches(spark, table, schema)
+    if before is not None:
+        batches = batches.where(F.col("batch") < before)
     merges = read_batches(spark, f"{table}_merged", batches.schema)
     newest = batches.agg(F.max("batch")).scalar()
     merged = F.coalesce(merges.where(F.col("batch") < newest).agg(F.max("batch")).scalar(), F.lit(-1))
@@ -71,9 +74,13 @@ def current_versions(spark: SparkSession, table: str, schema: str | None = None)
 
 
 def read_upserts(spark: SparkSession, table: str, keys: Sequence[str],
-                 schema: str | None = None) -> DataFrame:
-    """The current rows of an upsert table: for each key, the row of the latest batch."""
-    versions = current_versions(spark, table, f"{schema}, batch int" if schema else None)
+                 schema: str | None = None, before: int | None = None) -> DataFrame:
+    """The current rows of an upsert table: for each key, the row of the latest batch.
+
+    A batch that builds on earlier ones passes its own number as ``before``. It may have written rows
+    already, if it runs again after a failure.
+    """
+    versions = current_versions(spark, table, f"{schema}, batch int" if schema else None, before)
     # One aggregate keeps the row of the highest batch per key: each task reduces its
     # versions before the shuffle, and there is no join back to the versions.
     columns = [c for c in versions.columns if c != "batch"]
