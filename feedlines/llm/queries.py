@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from feedlines.llm import (
+    corpus_quality,
     decontaminate,
     exact_dedup,
     hyperminhash,
@@ -120,3 +121,8 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best by their words."""
     return lexical_search.search(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=50)
+
+
+def corpus_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and repetition of the corpus by source and language."""
+    return corpus_quality.corpus_quality(_table(spark, tables_dir, "documents"))
