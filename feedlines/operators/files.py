@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlines.functions.ordering import top_rows
@@ -171,33 +171,45 @@ MOST_EDITS = 2
 _PARTS = MOST_EDITS + 2
 
 
-def _part(name: Column, length: Column, number: Column, moved: Column) -> Column:
-    """Part ``number`` of a name of ``length`` characters, looked up ``moved`` characters further left."""
-    def bound(n: Column) -> Column:
-        return F.call_function("div", length * n, F.lit(_PARTS)).cast("int") - moved
+def _key_choices(edits: int) -> list[tuple[int, int, int, int, int]]:
+    """Pairs of parts to look up in a name: one, other, how far each has moved, and the change in length.
 
-    start, end = bound(number), bound(number + 1)
-    return F.when((start >= 0) & (end <= F.length(name)), F.substring(name, start + 1, end - start))
+    Every edit lies in one part. The first two parts without one are enough to find a name, so each part
+    before them holds an edit, and only the edits that are left can move or lengthen anything else.
+    """
+    def moves(parts: int, edited: bool = True) -> list[tuple[int, int]]:
+        """What ``parts`` parts can add to the length, with the edits it takes."""
+        fewest = parts if edited else 0
+        return [(move, max(fewest, abs(move))) for move in (range(-edits, edits + 1) if parts else (0,))]
+
+    return [(i, j, before, before + between, before + between + after)
+            for i in range(_PARTS) for j in range(i + 1, _PARTS)
+            for before, a in moves(i) for between, b in moves(j - i - 1)
+            for after, c in moves(_PARTS - 1 - j, edited=False) if a + b + c <= MOST_EDITS]
 
 
 def _with_name_keys(names: DataFrame, column: str, edits: int) -> DataFrame:
     """Each name once for every key (``_key``) that it has. Names ``edits`` apart share one at least.
 
-    A key is a length, and two parts of a name of that length. Edits before, between and after the two
-    parts may change the length and move the parts.
+    A key stands for a length, and two parts of a name of that length. Few names make many keys, so names
+    are dealt to all tasks first.
     """
-    steps = range(-edits, edits + 1)
-    moves = [(before, between, after) for before in steps for between in steps for after in steps
-             if abs(before) + abs(between) + abs(after) <= edits]
-    choices = F.array(*(F.struct(*(F.lit(n).alias(c) for c, n in zip(
-        ("one", "other", "first", "second", "longer"), (i, j, before, before + between, before + between + after))))
-        for before, between, after in moves for i in range(_PARTS) for j in range(i + 1, _PARTS)))
-    name, choice = F.col(column), F.col("_choice")
-    length = F.length(name) + choice["longer"]
-    # Null where a part lies outside the name.
-    key = F.concat(length, F.lit("/"), choice["one"], choice["other"], F.lit("/"), _part(
-        name, length, choice["one"], choice["first"]), F.lit("/"), _part(name, length, choice["other"], choice["second"]))
-    return names.select("*", F.explode(choices).alias("_choice")).withColumn("_key", key).drop("_choice")
+    choices = _key_choices(edits)
+
+    @F.udf("array<string>", useArrow=True)
+    def keys(name: str) -> list[str]:
+        found = set()
+        for one, other, first, second, longer in choices:
+            length = len(name) + longer
+            starts = [length * n // _PARTS - moved for n, moved in ((one, first), (other, second))]
+            ends = [length * (n + 1) // _PARTS - moved for n, moved in ((one, first), (other, second))]
+            if length >= 0 and min(starts) >= 0 and max(ends) <= len(name):
+                parts = "/".join(name[start:end] for start, end in zip(starts, ends))
+                found.add(f"{length}/{one}{other}/{parts}")
+        return list(found)
+
+    spread = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.select("*", F.explode(keys(F.lower(column))).alias("_key")).withColumn("_key", F.xxhash64("_key"))
 
 
 def suggest_file_names(requests: DataFrame, entries: DataFrame) -> DataFrame:
@@ -208,11 +220,13 @@ def suggest_file_names(requests: DataFrame, entries: DataFrame) -> DataFrame:
     share a key are compared, so a request meets few of a directory's files.
     """
     missing = find_files(requests, entries).where((F.col("status") == NOT_FOUND) & F.col("name").isNotNull())
-    asked = missing.select("root", "name").distinct().withColumn("_asked", F.lower("name"))
-    stored = files_only(entries).select("root", F.col("name").alias("suggestion")).distinct().withColumn(
-        "_stored", F.lower("suggestion"))
-    met = _with_name_keys(asked, "_asked", MOST_EDITS).join(_with_name_keys(stored, "_stored", 0), ["root", "_key"])
-    near = met.select("root", "name", "suggestion", F.levenshtein("_asked", "_stored", MOST_EDITS).alias("distance"))
+    asked = missing.select("root", "name").distinct()
+    stored = files_only(entries).select("root", F.col("name").alias("suggestion")).distinct()
+    # Merged at any size: keys are many times the names, too many to send all of them to every task.
+    met = _with_name_keys(asked, "name", MOST_EDITS).hint("merge").join(
+        _with_name_keys(stored, "suggestion", 0), ["root", "_key"])
+    near = met.select("root", "name", "suggestion", F.levenshtein(
+        F.lower("name"), F.lower("suggestion"), MOST_EDITS).alias("distance"))
     close = near.where("distance >= 0").distinct()
     place = F.rank().over(Window.partitionBy("root", "name").orderBy("distance"))
     return close.withColumn("_place", place).where("_place = 1").drop("_place")
