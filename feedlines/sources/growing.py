@@ -69,12 +69,14 @@ def _read_ranges(ranges: DataFrame, ended_only: bool) -> DataFrame:
 
 
 def _ranges(files: DataFrame, range_bytes: int) -> DataFrame:
-    """The bytes of each file from ``end_offset`` on, in ranges dealt to tasks of their own."""
+    """The bytes of each file from ``end_offset`` on, in ranges. Tasks share out many small ones."""
     starts = F.sequence("end_offset", F.col("size_bytes") - 1, F.lit(range_bytes).cast("long"))
     ranges = files.where("size_bytes > end_offset").select("*", F.explode(starts).alias("start")).select(
         "feed", "source", "path", "start", F.least(F.col("start") + range_bytes, "size_bytes").alias("stop"),
         (F.col("start") == F.col("end_offset")).alias("at_line"))
-    return ranges.repartition(max(1, ranges.count()))
+    count, size = ranges.agg(F.count("*"), F.coalesce(F.sum(F.col("stop") - F.col("start")), F.lit(0))).first()
+    fewest = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(max(1, min(count, max(fewest, -(-size // range_bytes)))))
 
 
 def read_addressed_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:

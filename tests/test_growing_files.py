@@ -81,3 +81,12 @@ def test_records_of_text_feeds_are_stored_once(spark, scratch):
     assert sorted(map(tuple, load_feed_records(lines, f"{scratch}/out").where("feed = 'salary'").collect())) == [
         ("salary", "a.csv", 1000, 1000, 0), ("salary", "m.csv", 1000, 1000, 0)]
     assert spark.read.parquet(f"{scratch}/out/salary_records").count() == 2000
+
+
+def test_many_small_files_share_tasks(spark, scratch):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for number in range(2 * tasks + 1):
+        write(scratch, f"{number}.txt", b"one\ntwo\n")
+    lines = read_addressed_lines(spark, scratch)
+    assert lines.count() == 2 * (2 * tasks + 1)
+    assert lines.rdd.getNumPartitions() <= tasks
