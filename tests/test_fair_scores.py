@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -47,3 +48,15 @@ def test_harsh_audience_is_made_up_for(spark, scratch):
 @pytest.mark.parametrize("records", [[], [("u", "m", 9)]])
 def test_no_ratings_to_score(spark, scratch, records):
     assert fair_movie_scores(spark.createDataFrame(records, SCHEMA), f"{scratch}/work").collect() == []
+
+
+def test_a_longer_feed_takes_no_more_steps(spark, scratch):
+    # Every copy has users and movies of its own, so all copies have the same scores.
+    rng = random.Random(1)
+    ratings = [(rng.randrange(12), rng.randrange(9), rng.randint(1, 5)) for _ in range(50)]
+    steps = []
+    for copies in (1, 1000):
+        records = [(f"{copy}-{u}", f"{copy}-{m}", r) for copy in range(copies) for u, m, r in ratings]
+        fair_movie_scores(spark.createDataFrame(records, SCHEMA), f"{scratch}/{copies}")
+        steps.append(sum(name.startswith("step=") for name in os.listdir(f"{scratch}/{copies}")))
+    assert steps[0] == steps[1] > 0
