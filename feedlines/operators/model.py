@@ -69,7 +69,8 @@ def fit_bias_model(train: DataFrame, work: str, iterations: int = 4,
     # The training set is written once as a compact table: every half-step then reads three
     # columns instead of parsing the feed again, and its lineage starts at this table. Joins
     # with the bias tables still shuffle by their key, so adaptive execution can split a
-    # very active user or a very popular movie.
+    # very active user or a very popular movie. Biases are one small row per id, so they are
+    # hashed and the training set needs no sort.
     train_path = join_path(work, "train")
     train.select("user_id", "movie_id", F.col("rating").cast("double")).write.mode(
         "overwrite").parquet(train_path)
@@ -78,14 +79,14 @@ def fit_bias_model(train: DataFrame, work: str, iterations: int = 4,
     users = spark.createDataFrame([], "user_id string, user_bias double")
     movies = None
     for step in range(iterations):
-        resid = train.join(users, "user_id", "left").select(
+        resid = train.join(users.hint("shuffle_hash"), "user_id", "left").select(
             "movie_id", (F.col("rating") - mean - F.coalesce("user_bias", F.lit(0.0))).alias("r"))
         movies = resid.groupBy("movie_id").agg(
             (F.sum("r") / (F.count("*") + movie_reg)).alias("movie_bias"))
         movies_path = join_path(work, f"iteration={step}", "movies")
         movies.write.mode("overwrite").parquet(movies_path)
         movies = spark.read.parquet(movies_path)
-        resid = train.join(movies, "movie_id", "left").select(
+        resid = train.join(movies.hint("shuffle_hash"), "movie_id", "left").select(
             "user_id", (F.col("rating") - mean - F.coalesce("movie_bias", F.lit(0.0))).alias("r"))
         users = resid.groupBy("user_id").agg(
             (F.sum("r") / (F.count("*") + user_reg)).alias("user_bias"))
@@ -144,15 +145,17 @@ def best_of_others(known: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
         ranked, "place").select("user_id", "pos", "movie_id", "points", "place")
 
 
-def fit_saved_order(train: DataFrame, model_dir: str, movie_reg: float) -> tuple[BiasModel, DataFrame]:
-    """The model fitted on ``train`` and its movies in order, both saved under ``model_dir``."""
+def fit_saved_order(train: DataFrame, model_dir: str,
+                    movie_reg: float) -> tuple[DataFrame, BiasModel, DataFrame]:
+    """The training set (user_id, movie_id, rating), the model fitted on it and its movies in order, all
+    saved under ``model_dir``."""
     spark = train.sparkSession
     fit_bias_model(train, join_path(model_dir, "fit"), movie_reg=movie_reg).save(
         join_path(model_dir, "model"))
     model = BiasModel.load(spark, join_path(model_dir, "model"))
     ranked_path = join_path(model_dir, "ranked")
     rank_movies(model.movie_bias).write.mode("overwrite").parquet(ranked_path)
-    return model, spark.read.parquet(ranked_path)
+    return spark.read.parquet(join_path(model_dir, "fit", "train")), model, spark.read.parquet(ranked_path)
 
 
 def recommend_movies(records: DataFrame, model_dir: str, k: int = 10,
@@ -163,7 +166,7 @@ def recommend_movies(records: DataFrame, model_dir: str, k: int = 10,
     ``movie_reg`` favours movies that many users liked.
     """
     train = on_scale(records).filter(~held_out())
-    model, ranked = fit_saved_order(train, model_dir, movie_reg)
+    train, model, ranked = fit_saved_order(train, model_dir, movie_reg)
     chosen = best_of_others(train.select("user_id", "movie_id").distinct(), ranked, k)
     return chosen.join(model.user_bias, "user_id").select(
         "user_id", (F.col("pos") + 1).alias("rank"), "movie_id",

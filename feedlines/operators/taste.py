@@ -76,7 +76,7 @@ def recommend_by_taste(records: DataFrame, model_dir: str, k: int = 10,
     """
     spark = records.sparkSession
     train = on_scale(records).filter(~held_out())
-    model, ranked = fit_saved_order(train, model_dir, movie_reg)
+    train, model, ranked = fit_saved_order(train, model_dir, movie_reg)
 
     def saved(rows: DataFrame, name: str) -> DataFrame:
         rows.write.mode("overwrite").parquet(join_path(model_dir, name))

@@ -48,6 +48,14 @@ def test_few_movies_and_no_records(spark, scratch):
     assert model.train_and_predict(spark.createDataFrame([], SCHEMA), f"{scratch}/empty").count() == 0
 
 
+def test_recommendations_come_from_the_saved_training_set(spark, scratch):
+    """The feed is parsed once, to save the training set."""
+    spark.createDataFrame([(1, "u", "a", 5), (2, "v", "b", 4)], SCHEMA).write.parquet(f"{scratch}/records")
+    found = model.recommend_movies(spark.read.parquet(f"{scratch}/records"), f"{scratch}/model")
+    assert {(r.user_id, r.movie_id) for r in found.collect()} == {("u", "b"), ("v", "a")}
+    assert all("/model/" in name for name in found.inputFiles())
+
+
 def test_taste_beats_the_common_order(spark, scratch):
     """Half of the users love the odd movies and the others the even ones, so the common order is useless."""
     rng = random.Random(4)
