@@ -40,9 +40,13 @@ RESULT_KEYS = {
 }
 
 
-def summarise(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The summaries of line tables by feed (salary, quote and rating)."""
-    salaries, quotes, ratings = (parse(feeds[feed]) for feed, parse in (
+def summarise(feeds: dict[str, DataFrame],
+              stored: Callable[[DataFrame, str, str], DataFrame]) -> dict[str, DataFrame]:
+    """The summaries of line tables by feed (salary, quote and rating).
+
+    Several summaries read the same records, so these are written with ``stored`` and parsed only once.
+    """
+    salaries, quotes, ratings = (stored(parse(feeds[feed]), "records", feed) for feed, parse in (
         ("salary", rec.salary_records), ("quote", rec.quote_records), ("rating", rec.rating_records)))
 
     def sums(records: DataFrame, value: str, *keys: str) -> DataFrame:
@@ -178,7 +182,7 @@ def apply_delivery(feeds: dict[str, DataFrame], output: str, names: Sequence[str
         return spark.read.schema(table.schema).parquet(join_path(output, last.folder, *place)) if last else table.limit(0)
 
     summaries = {name: stored(merge(name, earlier(new, "summaries", name), new) if last else new, "summaries", name)
-                 for name, new in summarise(feeds).items()}
+                 for name, new in summarise(feeds, stored).items()}
     changes = []
     for job, result in results(summaries).items():
         after = stored(result, "results", job)

@@ -76,3 +76,20 @@ def test_only_new_files_are_applied(spark, scratch, tmp_path):
         ("price_extreme_dates", "min_date", "2020-01-01", "2020-01-03"),
         ("stable_stocks", "status", "Estable o en crecimiento", None)]
     assert results(spark, scratch)["avg_salary_by_sector", "s1", "avg_salary"] == 20
+
+
+def test_the_lines_of_a_delivery_are_parsed_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "seq long, source string, line string"
+    lines = {"salary": "e,s,10,2020", "quote": "c,1.5,2020-01-01", "rating": "u,m,5,drama,2020-01-01"}
+    feeds = {feed: spark.createDataFrame([(1, "a", line)], schema) for feed, line in lines.items()}
+    feeds["rating"] = feeds["rating"].mapInArrow(counted, schema)
+    apply_delivery(feeds, scratch, ["first"])
+    assert results(spark, scratch)["user_rating_stats", "u", "n_ratings"] == 1
+    assert read.value == 1
