@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from string import ascii_uppercase
-
 from pyspark.sql import DataFrame, functions as F
 
 from feedlines.llm.hyperminhash import near_duplicates
 from feedlines.llm.repeats import remove_repeats
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Stand-ins for A-Z from the private use area, since the search for near duplicates folds A-Z.
-_CAPITALS = "".join(chr(0xE000 + i) for i in range(len(ascii_uppercase)))
 
 
 def corpus_quality(docs: DataFrame, shingle_words: int = 5, percent: int = 80, repeat_bytes: int = 100) -> DataFrame:
@@ -24,8 +20,7 @@ def corpus_quality(docs: DataFrame, shingle_words: int = 5, percent: int = 80, r
     unique.
     """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    exact_case = docs.select("doc_id", F.translate("text", ascii_uppercase, _CAPITALS).alias("text"))
-    groups = near_duplicates(exact_case, shingle_words, percent).select("doc_id", "component_id")
+    groups = near_duplicates(docs, shingle_words, percent, fold_case=False).select("doc_id", "component_id")
     copied = groups.groupBy("component_id").agg(F.count("*").alias("members")).where("members > 1")
     alike = groups.join(copied, "component_id").select("doc_id", F.lit(True).alias("alike"))
 

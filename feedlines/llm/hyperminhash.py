@@ -50,12 +50,14 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
-def shingles(text: str | None, length: int) -> np.ndarray:
+def shingles(text: str | None, length: int, fold_case: bool = True) -> np.ndarray:
     """The different runs of ``length`` words as sorted hashes.
 
-    Words are split at ASCII blanks, with A-Z lower-cased. Fewer words form one run; none, no run.
+    Words are split at ASCII blanks, with A-Z lower-cased if ``fold_case``. Fewer words form one run;
+    none, no run.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    data = (text or "").encode("utf-8", "surrogatepass")
+    words = (data.lower() if fold_case else data).split()
     if not words:
         return np.zeros(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
@@ -92,11 +94,11 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
     return _mixed((sketch.reshape(BANDS, WIDTH).astype(np.uint64) * _WEIGHTS).sum(axis=1, dtype=np.uint64))
 
 
-def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
+def _sketches(docs: DataFrame, shingle_words: int, fold_case: bool) -> DataFrame:
     """(id, key, n, bands) for each row of (id, text); equal sets have equal keys."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text.as_py(), shingle_words) for text in batch.column(1)]
+            sets = [shingles(text.as_py(), shingle_words, fold_case) for text in batch.column(1)]
             bands = [band_keys(registers(s)).view(np.int64) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
@@ -167,7 +169,7 @@ def _spanning(pairs: Iterator[tuple[int, int]], nodes: int) -> list[tuple[int, i
     return kept
 
 
-def _links(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _links(members: DataFrame, shingle_words: int, percent: int, fold_case: bool) -> DataFrame:
     """Links (a, b) that connect all similar texts of each cluster.
 
     ``members`` has the columns cluster, node and text. Texts of a large cluster are dealt to
@@ -186,7 +188,7 @@ def _links(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     def compare(group: pa.Table) -> pa.Table:
         nodes, texts = group["node"].to_pylist(), group["text"].to_pylist()
         own, one, other = (group[name].to_numpy() for name in ("own", "one", "other"))
-        sets = [shingles(text, shingle_words) for text in texts]
+        sets = [shingles(text, shingle_words, fold_case) for text in texts]
         here, there = np.flatnonzero(own == one), np.flatnonzero(own == other)
         pairs = similar_pairs([sets[i] for i in here], [sets[i] for i in there], percent)
         kept = _spanning(((int(here[i]), int(there[j])) for i, j in pairs), len(nodes))
@@ -197,18 +199,18 @@ def _links(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 85, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
+                    text_column: str = "text", fold_case: bool = True) -> DataFrame:
     """Groups of documents linked by sharing ``percent`` of the different word runs of both.
 
     Returns one row per input row: the id, n_shingles (different runs of ``shingle_words`` words),
     component_id (the smallest id of its group) and kept (whether that is its own id). A text with
-    fewer words is one run. Null and blank texts have none and are linked with nothing. Ids are
+    fewer words is one run. A-Z equal a-z unless ``fold_case`` is off. Null and blank texts have none and are linked with nothing. Ids are
     integers. Rows that repeat an id get a row each, and tie their groups together. A row without an
     id joins the group of an equal text that has one; else its component_id is null.
     """
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sketches = _sketches(rows, shingle_words).checkpoint()
+    sketches = _sketches(rows, shingle_words, fold_case).checkpoint()
     nodes = sketches.where("n > 0").groupBy("key").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
     named = nodes.where("node IS NOT NULL").select("node", F.explode("bands").alias("band"))
     shared = named.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"))
@@ -216,7 +218,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 85,
     clusters = connected_components(met).withColumnRenamed("component", "cluster")
     members = rows.join(clusters, F.col("id") == F.col("node")).select(
         "cluster", "node", F.coalesce("text", F.lit("")).alias("text")).distinct()
-    groups = connected_components(_links(members, shingle_words, percent))
+    groups = connected_components(_links(members, shingle_words, percent, fold_case))
     named_groups = nodes.select("key", "node").join(groups, "node", "left").select(
         "key", F.coalesce("component", "node").alias("component"))
     found = sketches.select("id", "key", "n").join(named_groups, "key", "left")

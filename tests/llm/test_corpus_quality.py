@@ -43,5 +43,13 @@ def test_report_equals_brute_force(spark):
         assert row.repeated_byte_share == (pytest.approx(repeated / size) if size else None)
 
 
+def test_private_characters_are_not_capitals(spark):
+    """The second text is made up: a private character stands for each capital of the first."""
+    text = prose(6, 200).upper()
+    other = "".join(chr(0xE000 + ord(c) - ord("A")) if "A" <= c <= "Z" else c for c in text)
+    row, = corpus_quality(documents(spark, [(1, text, "en", "a", 0), (2, other, "en", "a", 0)])).collect()
+    assert row.near_duplicate_share == 0
+
+
 def test_empty_corpus(spark):
     assert corpus_quality(documents(spark, [])).collect() == []
