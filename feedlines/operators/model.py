@@ -137,7 +137,7 @@ def best_of_others(known: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
     start, plus one for each known movie with fewer than n others before it. No user meets every
     movie.
     """
-    known = known.join(ranked, "movie_id")
+    known = known.join(ranked.hint("shuffle_hash"), "movie_id")
     others = F.col("place") - F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
     places = known.select("user_id", others.alias("others")).groupBy("user_id").agg(
         F.array(*(n + F.count_if(F.col("others") < n) for n in range(1, k + 1))).alias("places"))

@@ -24,11 +24,13 @@ DAMPING = 0.5  # pulls a forecast from few or hardly similar movies towards the
 def leftovers(train: DataFrame, model: BiasModel) -> DataFrame:
     """How much more than expected each user liked each movie: user_id, movie_id, extra.
 
-    Several ratings of one movie by one user count as their mean.
+    Several ratings of one movie by one user count as their mean. They are together already once the
+    users' biases are joined, so the means need no shuffle of their own.
     """
     expected = model.global_mean + F.col("user_bias") + F.col("movie_bias")
-    means = train.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
-    return means.join(model.user_bias, "user_id").join(model.movie_bias, "movie_id").select(
+    means = train.join(model.user_bias.hint("shuffle_hash"), "user_id").groupBy(
+        "user_id", "movie_id", "user_bias").agg(F.avg("rating").alias("rating"))
+    return means.join(model.movie_bias.hint("shuffle_hash"), "movie_id").select(
         "user_id", "movie_id", (F.col("rating") - expected).alias("extra"))
 
 

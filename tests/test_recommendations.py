@@ -81,6 +81,18 @@ def test_taste_beats_the_common_order(spark, scratch):
     assert len(order[0]) == 5 and order[0] == order[1]
 
 
+def test_ratings_are_shuffled_once_for_each_bias(spark):
+    train = spark.createDataFrame([("u", "a", 5.0), ("u", "a", 4.0), ("v", "b", 1.0)],
+                                  "user_id string, movie_id string, rating double")
+    found = taste.leftovers(train, model.BiasModel(
+        3.0, spark.createDataFrame([("u", 0.5), ("v", -0.5)], "user_id string, user_bias double"),
+        spark.createDataFrame([("a", 0.25), ("b", -0.25)], "movie_id string, movie_bias double")))
+    assert sorted(map(tuple, found.select("user_id", "movie_id", "extra").collect())) == [
+        ("u", "a", 0.75), ("v", "b", -1.25)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 4  # the ratings and the biases, for users and for movies
+
+
 def test_similar_movies_against_brute_force(spark):
     rng = random.Random(5)
     base = {u: rng.gauss(0, 1) for u in range(60)}
