@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from feedlines.session import shared_dir
 
@@ -142,10 +142,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
             yield _batch("_id _text_hash digit first alone", columns, rows, batch)
 
     key_types = "_id long, _text_hash long, digit long"
-    parts = texts.mapInArrow(ranges, f"{key_types}, covered long, first long, last long")
-    groups = parts.groupBy("digit").agg(
-        F.count("*").alias("_n"), (F.min("covered") != F.max("covered")).alias("mixed")).where("_n > 1")
-    parts = parts.join(groups.drop("_n"), "digit").checkpoint()
+    # Window functions hash the texts once; a join with the repeated digits would do so again.
+    group = Window.partitionBy("digit")
+    parts = texts.mapInArrow(ranges, f"{key_types}, covered long, first long, last long").withColumns({
+        "_n": F.count("*").over(group),
+        "mixed": F.min("covered").over(group) != F.max("covered").over(group)}).where("_n > 1").drop("_n").checkpoint()
 
     mixed = parts.where("mixed")
     stretches = mixed.groupBy("digit", "covered").agg(
@@ -157,8 +158,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
     still_open = stretches.select("one.*", (F.col("_n") == 1).cast("int").alias("alone")).groupBy(*keys).agg(
         F.collect_list(F.struct("first", "last", "alone")).alias("open"))
     single = texts.join(still_open, keys).mapInArrow(windows, f"{key_types}, first long, alone long")
-    repeated = single.groupBy("digit").agg(F.count("*").alias("_n")).where("_n > 1")
-    single = single.where("alone = 1").join(repeated, "digit").select(*keys, "first", F.col("first").alias("last"))
+    single = single.withColumn("_n", F.count("*").over(group)).where("alone = 1 AND _n > 1").select(
+        *keys, "first", F.col("first").alias("last"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -41,3 +41,17 @@ def test_stored_documents(spark):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_texts_are_hashed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(1, "ab" * 300), (2, "c" * 300), (3, None)], "doc_id long, text string")
+    found = repeats.remove_repeats(docs.mapInArrow(count, docs.schema))
+    assert read.value == 3  # repeated passages are known by now
+    assert found.count() == 3
